@@ -19,7 +19,7 @@ from tickwise.streaming import jobs
 def quote_stream_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quote-topic messages as read by the stream, from the earliest offset."""
     root = run_folder(spark, "quote_stream")
-    jobs.quote_stream_source(S.test_table_stream(spark, base_dir), f"{root}/out", f"{root}/checkpoint")
+    jobs.quote_stream_source(S.landed_log_stream(spark, base_dir), f"{root}/out", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/out").select("value", "arrival_ts", "src_partition", "src_offset")
 
 
@@ -27,14 +27,14 @@ def raw_quote_persist(spark: SparkSession, base_dir: str) -> DataFrame:
     """stock_raw_data kept current from the quote stream, starting from the
     stored table."""
     root = run_folder(spark, "raw_quote_persist")
-    jobs.persist_raw_quotes(spark, S.test_table_stream(spark, base_dir), f"{root}/stock_raw_data",
+    jobs.persist_raw_quotes(spark, S.landed_log_stream(spark, base_dir), f"{root}/stock_raw_data",
                             f"{root}/checkpoint", f"{root}/quarantine", initial=tables.stock_raw_data(spark, base_dir))
     return jobs.read_raw_table(spark, f"{root}/stock_raw_data")
 
 
 def _windows(spark: SparkSession, base_dir: str, initial: DataFrame | None):
     root = run_folder(spark, "window_analytics")
-    jobs.persist_window_analytics(spark, S.test_table_stream(spark, base_dir), f"{root}/window_metrics",
+    jobs.persist_window_analytics(spark, S.landed_log_stream(spark, base_dir), f"{root}/window_metrics",
                                   f"{root}/stock_analytics", f"{root}/checkpoint", initial_analytics=initial)
     return root
 
@@ -56,9 +56,9 @@ def stream_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the raw quote table and the analytics from the whole retained
     log into empty tables with fresh checkpoints; stops when consumed."""
     root = run_folder(spark, "replay")
-    log = S.test_table_stream(spark, base_dir)
+    log = S.landed_log_stream(spark, base_dir)
     jobs.persist_raw_quotes(spark, log, f"{root}/stock_raw_data", f"{root}/raw_checkpoint", f"{root}/quarantine")
-    jobs.persist_window_analytics(spark, S.test_table_stream(spark, base_dir), f"{root}/window_metrics",
+    jobs.persist_window_analytics(spark, S.landed_log_stream(spark, base_dir), f"{root}/window_metrics",
                                   f"{root}/stock_analytics", f"{root}/window_checkpoint")
     return jobs.read_raw_table(spark, f"{root}/stock_raw_data")
 
@@ -66,7 +66,7 @@ def stream_replay(spark: SparkSession, base_dir: str) -> DataFrame:
 def indicator_persist(spark: SparkSession, base_dir: str) -> DataFrame:
     """stock_indicators kept current from the indicator stream."""
     root = run_folder(spark, "indicator_persist")
-    jobs.persist_indicators(spark, S.test_table_stream(spark, base_dir), f"{root}/stock_indicators",
+    jobs.persist_indicators(spark, S.landed_log_stream(spark, base_dir), f"{root}/stock_indicators",
                             f"{root}/checkpoint", f"{root}/quarantine",
                             initial=tables.stock_indicators(spark, base_dir))
     return jobs.read_indicators(spark, f"{root}/stock_indicators")

@@ -15,13 +15,17 @@ from tickwise import schemas
 
 
 def file_log_stream(spark: SparkSession, folder: str, glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, spread_to: int | None = None) -> DataFrame:
+    """The log from parquet files.  ``spread_to`` hash-partitions each
+    micro-batch on the message position, for logs written as few large
+    files whose batches would otherwise be decoded by one task each."""
     reader = spark.readStream.schema(schemas.TOPIC_LOG)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).select(*[f.name for f in schemas.TOPIC_LOG.fields])
+    df = reader.parquet(folder).select(*[f.name for f in schemas.TOPIC_LOG.fields])
+    return df.repartition(spread_to, "src_partition", "src_offset") if spread_to else df
 
 
 def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topics, options: dict | None = None) -> DataFrame:
@@ -36,6 +40,7 @@ def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topics, option
         F.col("timestamp").alias("arrival_ts"), F.col("value").cast("string").alias("value"))
 
 
-def test_table_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landed_log_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The ``topic_log`` table of a folder of landed tables, as a stream."""
-    return file_log_stream(spark, base_dir, glob="topic_log*.parquet", max_files_per_trigger=max_files_per_trigger)
+    return file_log_stream(spark, base_dir, glob="topic_log*.parquet", max_files_per_trigger=max_files_per_trigger,
+                           spread_to=int(spark.conf.get("spark.sql.shuffle.partitions")))

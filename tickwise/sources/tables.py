@@ -25,12 +25,29 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(base_dir, name)), schemas.TABLES[name])
 
 
+def spread(spark: SparkSession, df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when its scan yields fewer
+    partitions than the session's shuffle partitions.
+
+    JSON parsing dominates the log jobs; a file written as one row group is
+    read by one task, which would leave the parse on one core.  Large inputs
+    already scan into many splits and are left as they are, so no shuffle
+    is added at scale.  Hashing on a deterministic key keeps recomputed
+    partitions identical."""
+    target = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
+
+
 def topic_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "topic_log")
+    return spread(spark, read_table(spark, base_dir, "topic_log"), "src_partition", "src_offset")
 
 
 def provider_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "provider_responses")
+    """Landed responses, partitioned on response_id when spread, which is
+    also the key their de-duplication shuffles on."""
+    return spread(spark, read_table(spark, base_dir, "provider_responses"), "response_id")
 
 
 def watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
