@@ -85,3 +85,138 @@ QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp" ORDER BY window_star
 WINDOW_METRICS = "WITH " + VALID_QUOTES + "," + WINDOWS + r"""
 SELECT symbol, window_start, '10m' AS window_size, "timestamp", avg_price, total_volume FROM windows
 """
+
+# Per symbol and arrival window, the first-arrival label and the mean close.
+WINDOW_AVG_PRICE = "WITH " + VALID_QUOTES + "," + WINDOWS + r"""
+SELECT symbol, window_start, "timestamp", avg_price FROM windows
+"""
+
+# Per symbol and arrival window, the first-arrival label and the 64-bit volume sum.
+WINDOW_TOTAL_VOLUME = "WITH " + VALID_QUOTES + "," + WINDOWS + r"""
+SELECT symbol, window_start, "timestamp", total_volume FROM windows
+"""
+
+# Per symbol and arrival window, the timestamp text of the first arrival.
+WINDOW_FIRST_LABEL = "WITH " + VALID_QUOTES + "," + WINDOWS + r"""
+SELECT symbol, window_start, "timestamp" FROM windows
+"""
+
+# Windows whose volume does not fit 32 bits, with the wrapped value.
+VOLUME_OVERFLOW_WINDOWS = "WITH " + VALID_QUOTES + "," + WINDOWS + r"""
+SELECT symbol, window_start, "timestamp", total_volume,
+       CAST(CASE WHEN total_volume % 4294967296 < 0 THEN total_volume % 4294967296 + 4294967296
+                 ELSE total_volume % 4294967296 END
+            - CASE WHEN (CASE WHEN total_volume % 4294967296 < 0 THEN total_volume % 4294967296 + 4294967296
+                              ELSE total_volume % 4294967296 END) >= 2147483648 THEN 4294967296 ELSE 0 END AS INTEGER)
+         AS wrapped_volume
+FROM windows WHERE total_volume NOT BETWEEN -2147483648 AND 2147483647
+"""
+
+# The last-arriving valid quote per (symbol, timestamp).
+LATEST_PER_KEY = "WITH " + VALID_QUOTES + r"""
+SELECT symbol, "timestamp",
+       arg_max("open", (arrival_ts, src_partition, src_offset)) AS "open",
+       arg_max(high, (arrival_ts, src_partition, src_offset)) AS high,
+       arg_max(low, (arrival_ts, src_partition, src_offset)) AS low,
+       arg_max("close", (arrival_ts, src_partition, src_offset)) AS "close",
+       arg_max(volume, (arrival_ts, src_partition, src_offset)) AS volume,
+       arg_max(data_type, (arrival_ts, src_partition, src_offset)) AS data_type,
+       max(arrival_ts) AS arrival_ts,
+       arg_max(src_partition, (arrival_ts, src_partition, src_offset)) AS src_partition,
+       arg_max(src_offset, (arrival_ts, src_partition, src_offset)) AS src_offset
+FROM quotes GROUP BY 1, 2
+"""
+
+# Each symbol's most recently arrived valid quote.
+LATEST_QUOTE_PER_SYMBOL = "WITH " + VALID_QUOTES + r"""
+SELECT symbol,
+       arg_max("timestamp", (arrival_ts, src_partition, src_offset)) AS "timestamp",
+       arg_max("close", (arrival_ts, src_partition, src_offset)) AS "close",
+       arg_max(volume, (arrival_ts, src_partition, src_offset)) AS volume,
+       max(arrival_ts) AS arrival_ts
+FROM quotes GROUP BY 1
+"""
+
+# Per symbol and UTC arrival day: deliveries, mean close, volume, last close.
+DAILY_SYMBOL_ACTIVITY = "WITH " + VALID_QUOTES + r"""
+SELECT symbol, CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_day, count(*) AS deliveries,
+       avg("close") AS avg_close, CAST(sum(volume) AS BIGINT) AS total_volume,
+       arg_max("close", (arrival_ts, src_partition, src_offset)) AS last_close
+FROM quotes GROUP BY 1, 2
+"""
+
+# Per topic and partition: message count, offset and arrival ranges, gaps.
+PARTITION_OFFSETS = r"""
+SELECT topic, src_partition, count(*) AS messages, min(src_offset) AS min_offset, max(src_offset) AS max_offset,
+       min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival,
+       max(src_offset) - min(src_offset) + 1 - count(*) AS gaps
+FROM topic_log GROUP BY 1, 2
+"""
+
+# Per symbol: deliveries, distinct message texts, distinct timestamp texts.
+DUPLICATE_DELIVERY_REPORT = "WITH " + VALID_QUOTES + r"""
+SELECT symbol, count(*) AS deliveries, count(DISTINCT value) AS distinct_values,
+       count(DISTINCT "timestamp") AS distinct_keys
+FROM quotes GROUP BY 1
+"""
+
+# Per symbol listed or quoted: listing, activity and arrival range.
+SYMBOL_COVERAGE = "WITH " + VALID_QUOTES + r""",
+activity AS (SELECT symbol, count(*) AS deliveries, min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival
+             FROM quotes GROUP BY 1)
+SELECT coalesce(w.symbol, a.symbol) AS symbol, w.symbol IS NOT NULL AS on_watchlist, w.active,
+       coalesce(a.deliveries, 0) AS deliveries, a.first_arrival, a.last_arrival
+FROM watchlist w FULL OUTER JOIN activity a ON w.symbol = a.symbol
+"""
+
+# The stored raw table against the last-arriving quote per key in the log.
+RAW_TABLE_RECONCILE = "WITH " + VALID_QUOTES + r""",
+lk AS (
+  SELECT symbol, "timestamp",
+         arg_max("open", (arrival_ts, src_partition, src_offset)) AS o,
+         arg_max(high, (arrival_ts, src_partition, src_offset)) AS h,
+         arg_max(low, (arrival_ts, src_partition, src_offset)) AS l,
+         arg_max("close", (arrival_ts, src_partition, src_offset)) AS c,
+         arg_max(volume, (arrival_ts, src_partition, src_offset)) AS v,
+         arg_max(data_type, (arrival_ts, src_partition, src_offset)) AS dt
+  FROM quotes GROUP BY 1, 2)
+SELECT coalesce(s.symbol, lk.symbol) AS symbol, coalesce(s."timestamp", lk."timestamp") AS "timestamp",
+       s.close_price AS stored_close, s.volume AS stored_volume, lk.c AS log_close, lk.v AS log_volume,
+       CASE WHEN lk.symbol IS NULL THEN 'only_stored' WHEN s.symbol IS NULL THEN 'only_log'
+            WHEN s.open_price = lk.o AND s.high_price = lk.h AND s.low_price = lk.l AND s.close_price = lk.c
+                 AND s.volume = lk.v AND s.data_type = lk.dt THEN 'same' ELSE 'changed' END AS status
+FROM stock_raw_data s FULL OUTER JOIN lk ON s.symbol = lk.symbol AND s."timestamp" = lk."timestamp"
+"""
+
+# Per UTC arrival day of quote messages: arrived, accepted, rejected.
+REJECT_SUMMARY = "WITH " + VALID_QUOTES + r""",
+days AS (SELECT CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_day, count(*) AS messages
+         FROM topic_log WHERE topic = 'stock-raw-data' GROUP BY 1),
+ok AS (SELECT CAST(timezone('UTC', arrival_ts) AS DATE) AS arrival_day, count(*) AS accepted FROM quotes GROUP BY 1)
+SELECT d.arrival_day, d.messages, coalesce(ok.accepted, 0) AS accepted, d.messages - coalesce(ok.accepted, 0) AS rejected
+FROM days d LEFT JOIN ok USING (arrival_day)
+"""
+
+# Newest stored value per symbol and indicator type.
+INDICATOR_LATEST_PER_SYMBOL = r"""
+SELECT symbol, indicator_type, max("timestamp") AS "timestamp",
+       arg_max(value, "timestamp") AS value, arg_max(id, "timestamp") AS id
+FROM stock_indicators GROUP BY 1, 2
+"""
+
+# Stored analytics against window results recomputed from the log.
+ANALYTICS_RECONCILE = "WITH " + VALID_QUOTES + "," + WINDOWS + r""",
+fresh AS (
+  SELECT symbol, "timestamp", '10m' AS window_size, avg_price, total_volume FROM windows
+  QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp" ORDER BY window_start DESC) = 1)
+SELECT coalesce(s.symbol, n.symbol) AS symbol, coalesce(s."timestamp", n."timestamp") AS "timestamp",
+       coalesce(s.window_size, n.window_size) AS window_size,
+       s.avg_price AS stored_avg_price, s.total_volume AS stored_total_volume,
+       n.avg_price AS new_avg_price, n.total_volume AS new_total_volume,
+       CASE WHEN n.symbol IS NULL THEN 'only_stored' WHEN s.symbol IS NULL THEN 'only_new'
+            WHEN s.total_volume = n.total_volume
+                 AND abs(s.avg_price - n.avg_price) <= 1e-9 * greatest(abs(s.avg_price), abs(n.avg_price))
+            THEN 'same' ELSE 'changed' END AS status
+FROM stock_analytics s FULL OUTER JOIN fresh n
+  ON s.symbol = n.symbol AND s."timestamp" = n."timestamp" AND s.window_size = n.window_size
+"""
