@@ -7,7 +7,8 @@ returns a DataFrame; nothing is collected.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import decode, indicators, latest, windows
+from tickwise.functions.numeric import fits_int32, wrap_int32
+from tickwise.operators import bars, decode, indicators, latest, windows
 from tickwise.sources import tables
 
 
@@ -108,8 +109,12 @@ def message_quarantine_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def volume_overflow_windows(spark: SparkSession, base_dir: str) -> DataFrame:
-    from tickwise.functions.numeric import fits_int32, wrap_int32
     m = window_metrics_frame(spark, base_dir)
     return (m.filter(~fits_int32(F.col("total_volume")))
             .select("symbol", "window_start", "timestamp", "total_volume",
                     wrap_int32(F.col("total_volume")).alias("wrapped_volume")))
+
+
+def daily_ohlcv_bars(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily open/high/low/close/volume bars per symbol, each key once."""
+    return bars.daily_ohlcv_bars(latest.latest_per_key(quotes(spark, base_dir)))
