@@ -5,6 +5,8 @@ the shared checkpoint root, and return the written rows read back, so what
 they return is what a reader of the table or topic sees.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +16,7 @@ from tickwise import schemas
 from tickwise.functions.time import parse_instant, utc_date
 from tickwise.operators import decode, indicators, ingest, upsert, windows
 from tickwise.plans.analytics import quotes
-from tickwise.session import run_folder
+from tickwise.session import checkpoint_root, run_folder
 from tickwise.sinks import topic
 from tickwise.sinks.store import VersionedTable
 from tickwise.sources import tables
@@ -81,12 +83,14 @@ def analytics_label_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected messages appended to a quarantine table, one folder per run."""
-    root = run_folder(spark, "quarantine")
+    """Rejected messages appended to the quarantine table, which grows by one
+    ``run_id`` partition per run; returns this run's rows."""
+    root = f"{checkpoint_root(spark)}/tickwise/message_quarantine"
+    run_id = uuid.uuid4().hex[:12]
     rejected = decode.message_quarantine(tables.topic_log(spark, base_dir))
-    out = f"{root}/part"
-    rejected.write.mode("append").parquet(out)
-    return spark.read.parquet(out).select("topic", "src_partition", "src_offset", "arrival_ts", "value", "reason")
+    rejected.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(root)
+    return (spark.read.parquet(f"{root}/run_id={run_id}")
+            .select("topic", "src_partition", "src_offset", "arrival_ts", "value", "reason"))
 
 
 PARTITIONED_RAW = T.StructType(schemas.STOCK_RAW_DATA.fields + [T.StructField("quote_date", T.DateType())])
