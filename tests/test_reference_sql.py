@@ -5,6 +5,7 @@ import pytest
 from tests.compare import frames_equal
 from tests.conftest import data_dir, duck
 from tickwise.plans import analytics as A
+from tickwise.plans import persist as W
 from tickwise.plans import reference_sql as R
 from tickwise.plans import reports as P
 
@@ -24,6 +25,24 @@ CASES = [
     ("indicator_latest_per_symbol", A.indicator_latest_per_symbol, R.INDICATOR_LATEST_PER_SYMBOL,
      ["symbol", "indicator_type"]),
     ("analytics_reconcile", P.analytics_reconcile, R.ANALYTICS_RECONCILE, ["symbol", "timestamp", "window_size"]),
+    ("tumbling_window", A.tumbling_window, R.TUMBLING_WINDOW, ["src_partition", "src_offset"]),
+    ("window_label_audit", A.window_label_audit, R.WINDOW_LABEL_AUDIT, ["symbol", "window_start"]),
+    ("watchlist_window_summary", P.watchlist_window_summary, R.WATCHLIST_WINDOW_SUMMARY, ["symbol", "timestamp"]),
+    ("symbol_watchlist", P.symbol_watchlist, R.SYMBOL_WATCHLIST, ["src_partition", "src_offset"]),
+    ("analytics_label_resolve", W.analytics_label_resolve, R.ANALYTICS_LABEL_RESOLVE,
+     ["symbol", "timestamp", "window_size"]),
+    ("avg_price_upsert", W.avg_price_upsert, R.AVG_PRICE_UPSERT, ["symbol", "timestamp", "window_size"]),
+    ("volume_upsert", W.volume_upsert, R.VOLUME_UPSERT, ["symbol", "timestamp", "window_size"]),
+    ("analytics_merge", W.analytics_merge, R.ANALYTICS_MERGE, ["symbol", "timestamp", "window_size"]),
+    ("raw_quote_upsert", W.raw_quote_upsert, R.RAW_QUOTE_UPSERT, ["symbol", "timestamp"]),
+    ("event_time_window_summary", A.event_time_window_summary, R.EVENT_TIME_WINDOW_SUMMARY, ["symbol", "window_start"]),
+    ("daily_close", A.daily_close, R.DAILY_CLOSE, ["symbol", "day"]),
+    ("rsi", A.rsi, R.RSI, ["symbol", "day"]),
+    ("latest_computed_rsi", A.latest_computed_rsi, R.LATEST_COMPUTED_RSI, ["symbol"]),
+    ("late_arrival_profile", P.late_arrival_profile, R.LATE_ARRIVAL_PROFILE, ["symbol"]),
+    ("timestamp_spelling_conflicts", P.timestamp_spelling_conflicts, R.TIMESTAMP_SPELLING_CONFLICTS,
+     ["symbol", "instant"]),
+    ("daily_ohlcv_bars", A.daily_ohlcv_bars, R.DAILY_OHLCV_BARS, ["symbol", "day"]),
 ]
 
 

@@ -220,3 +220,185 @@ SELECT coalesce(s.symbol, n.symbol) AS symbol, coalesce(s."timestamp", n."timest
 FROM stock_analytics s FULL OUTER JOIN fresh n
   ON s.symbol = n.symbol AND s."timestamp" = n."timestamp" AND s.window_size = n.window_size
 """
+
+
+def _instant(col: str) -> str:
+    """SQL for a quote timestamp's instant: the exact spellings the jobs
+    accept, calendar-checked, no offset meaning UTC; NULL otherwise."""
+    local = f"replace(substr({col}, 1, 19), 'T', ' ')"
+    return rf"""(CASE WHEN regexp_matches({col},
+        '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]{{1,9}})?(Z|[+-][0-9]{{2}}:[0-9]{{2}})?$')
+      AND strftime(try_strptime({local}, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S') = {local}
+    THEN CAST(try_strptime(
+      CASE WHEN regexp_matches({col}, '[+-][0-9]{{2}}:[0-9]{{2}}$') THEN replace({col}, 'T', ' ')
+           ELSE regexp_replace(replace({col}, 'T', ' '), 'Z$', '') || '+00:00' END,
+      ['%Y-%m-%d %H:%M:%S%z', '%Y-%m-%d %H:%M:%S.%f%z', '%Y-%m-%d %H:%M:%S.%n%z']) AS TIMESTAMPTZ) END)"""
+
+
+TIMED = r""",
+timed AS (SELECT * FROM (SELECT *, """ + _instant('"timestamp"') + r""" AS instant FROM quotes) WHERE instant IS NOT NULL)
+"""
+
+LATEST_KEYS = r""",
+lk AS (
+  SELECT symbol, "timestamp",
+         arg_max("open", (arrival_ts, src_partition, src_offset)) AS "open",
+         arg_max(high, (arrival_ts, src_partition, src_offset)) AS high,
+         arg_max(low, (arrival_ts, src_partition, src_offset)) AS low,
+         arg_max("close", (arrival_ts, src_partition, src_offset)) AS "close",
+         arg_max(volume, (arrival_ts, src_partition, src_offset)) AS volume,
+         arg_max(data_type, (arrival_ts, src_partition, src_offset)) AS data_type,
+         max((arrival_ts, src_partition, src_offset)) AS pos
+  FROM quotes GROUP BY 1, 2)
+"""
+
+SUMMARY_CTE = r""",
+summary AS (
+  SELECT symbol, "timestamp", '10m' AS window_size, avg_price, total_volume FROM windows
+  QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp" ORDER BY window_start DESC) = 1)
+"""
+
+# Each valid quote with its epoch-aligned 10-minute arrival window.
+TUMBLING_WINDOW = "WITH " + VALID_QUOTES + r"""
+SELECT src_partition, src_offset, symbol,
+       time_bucket(INTERVAL 10 MINUTE, arrival_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, arrival_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 10 MINUTE AS window_end
+FROM quotes
+"""
+
+# Per arrival window: label, smallest timestamp text, and whether a later window reuses the label.
+WINDOW_LABEL_AUDIT = "WITH " + VALID_QUOTES + r""",
+w AS (
+  SELECT symbol, time_bucket(INTERVAL 10 MINUTE, arrival_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+         arg_min("timestamp", (arrival_ts, src_partition, src_offset)) AS "timestamp",
+         min("timestamp") AS min_timestamp
+  FROM quotes GROUP BY 1, 2)
+SELECT symbol, window_start, "timestamp", min_timestamp, "timestamp" = min_timestamp AS label_is_min,
+       max(window_start) OVER (PARTITION BY symbol, "timestamp") > window_start AS superseded
+FROM w
+"""
+
+# The label-keyed window summary of active watchlist symbols.
+WATCHLIST_WINDOW_SUMMARY = "WITH " + VALID_QUOTES + "," + WINDOWS + SUMMARY_CTE + r"""
+SELECT * FROM summary WHERE symbol IN (SELECT symbol FROM watchlist WHERE active)
+"""
+
+# Accepted quote messages of active watchlist symbols.
+SYMBOL_WATCHLIST = "WITH " + VALID_QUOTES + r"""
+SELECT src_partition, src_offset, symbol, "timestamp", "close", volume
+FROM decoded WHERE volume IS NOT NULL AND symbol IN (SELECT symbol FROM watchlist WHERE active)
+"""
+
+# The label-keyed analytics rows derived from every window.
+ANALYTICS_LABEL_RESOLVE = "WITH " + VALID_QUOTES + "," + WINDOWS + SUMMARY_CTE + r"""
+SELECT * FROM summary
+"""
+
+# stock_analytics after applying the window averages.
+AVG_PRICE_UPSERT = "WITH " + VALID_QUOTES + "," + WINDOWS + SUMMARY_CTE + r"""
+SELECT coalesce(s.symbol, a.symbol) AS symbol, coalesce(s."timestamp", a."timestamp") AS "timestamp",
+       coalesce(s.window_size, a.window_size) AS window_size,
+       CASE WHEN s.symbol IS NOT NULL THEN s.avg_price ELSE a.avg_price END AS avg_price,
+       CASE WHEN a.symbol IS NOT NULL THEN a.total_volume ELSE 0 END AS total_volume
+FROM stock_analytics a FULL OUTER JOIN summary s
+  ON a.symbol = s.symbol AND a."timestamp" = s."timestamp" AND a.window_size = s.window_size
+"""
+
+# stock_analytics after applying the window volumes.
+VOLUME_UPSERT = "WITH " + VALID_QUOTES + "," + WINDOWS + SUMMARY_CTE + r"""
+SELECT coalesce(s.symbol, a.symbol) AS symbol, coalesce(s."timestamp", a."timestamp") AS "timestamp",
+       coalesce(s.window_size, a.window_size) AS window_size,
+       CASE WHEN a.symbol IS NOT NULL THEN a.avg_price ELSE 0 END AS avg_price,
+       CASE WHEN s.symbol IS NOT NULL THEN s.total_volume ELSE a.total_volume END AS total_volume
+FROM stock_analytics a FULL OUTER JOIN summary s
+  ON a.symbol = s.symbol AND a."timestamp" = s."timestamp" AND a.window_size = s.window_size
+"""
+
+# stock_analytics after applying both metrics.
+ANALYTICS_MERGE = "WITH " + VALID_QUOTES + "," + WINDOWS + SUMMARY_CTE + r"""
+SELECT coalesce(s.symbol, a.symbol) AS symbol, coalesce(s."timestamp", a."timestamp") AS "timestamp",
+       coalesce(s.window_size, a.window_size) AS window_size,
+       coalesce(s.avg_price, a.avg_price, 0) AS avg_price, coalesce(s.total_volume, a.total_volume, 0) AS total_volume
+FROM stock_analytics a FULL OUTER JOIN summary s
+  ON a.symbol = s.symbol AND a."timestamp" = s."timestamp" AND a.window_size = s.window_size
+"""
+
+# stock_raw_data after upserting the last-arriving valid quote per key.
+RAW_QUOTE_UPSERT = "WITH " + VALID_QUOTES + LATEST_KEYS + r"""
+SELECT coalesce(lk.symbol, r.symbol) AS symbol, coalesce(lk."timestamp", r."timestamp") AS "timestamp",
+       CASE WHEN lk.symbol IS NOT NULL THEN lk."open" ELSE r.open_price END AS open_price,
+       CASE WHEN lk.symbol IS NOT NULL THEN lk.high ELSE r.high_price END AS high_price,
+       CASE WHEN lk.symbol IS NOT NULL THEN lk.low ELSE r.low_price END AS low_price,
+       CASE WHEN lk.symbol IS NOT NULL THEN lk."close" ELSE r.close_price END AS close_price,
+       CASE WHEN lk.symbol IS NOT NULL THEN lk.volume ELSE r.volume END AS volume,
+       CASE WHEN lk.symbol IS NOT NULL THEN lk.data_type ELSE r.data_type END AS data_type
+FROM stock_raw_data r FULL OUTER JOIN lk ON r.symbol = lk.symbol AND r."timestamp" = lk."timestamp"
+"""
+
+# Per symbol and 10-minute window of the quote's own time: count, mean close, volume.
+EVENT_TIME_WINDOW_SUMMARY = "WITH " + VALID_QUOTES + TIMED + r"""
+SELECT symbol, time_bucket(INTERVAL 10 MINUTE, instant, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       '10m' AS window_size, count(*) AS quotes, avg("close") AS avg_price, CAST(sum(volume) AS BIGINT) AS total_volume
+FROM timed GROUP BY 1, 2
+"""
+
+DAILY = r""",
+daily AS (
+  SELECT symbol, CAST(timezone('UTC', instant) AS DATE) AS day,
+         arg_max("close", (instant, arrival_ts, src_partition, src_offset)) AS "close"
+  FROM timed GROUP BY 1, 2)
+"""
+
+# Last close per symbol and UTC day of the quote's own time.
+DAILY_CLOSE = "WITH " + VALID_QUOTES + TIMED + DAILY + r"""
+SELECT symbol, day, "close" FROM daily
+"""
+
+RSI_CTE = r""",
+moves AS (
+  SELECT symbol, day, row_number() OVER w - 1 AS i, "close" - lag("close") OVER w AS x
+  FROM daily WINDOW w AS (PARTITION BY symbol ORDER BY day)),
+r AS (
+  SELECT symbol, max(day) AS day, max(i) AS i, avg(greatest(x, 0)) AS g, avg(greatest(-x, 0)) AS l
+  FROM moves WHERE i BETWEEN 1 AND 14 GROUP BY symbol HAVING count(*) = 14
+  UNION ALL
+  SELECT m.symbol, m.day, m.i, (r.g * 13 + greatest(m.x, 0)) / 14, (r.l * 13 + greatest(-m.x, 0)) / 14
+  FROM r JOIN moves m ON m.symbol = r.symbol AND m.i = r.i + 1),
+rsi AS (SELECT symbol, day, 100 * g / (g + l) AS rsi FROM r WHERE g + l > 0)
+"""
+
+# Wilder 14-period RSI per symbol and day from the daily closes.
+RSI = "WITH RECURSIVE " + VALID_QUOTES + TIMED + DAILY + RSI_CTE + r"""
+SELECT symbol, day, rsi FROM rsi
+"""
+
+# Each symbol's RSI on its greatest day with a value.
+LATEST_COMPUTED_RSI = "WITH RECURSIVE " + VALID_QUOTES + TIMED + DAILY + RSI_CTE + r"""
+SELECT symbol, max(day) AS day, arg_max(rsi, day) AS rsi FROM rsi GROUP BY 1
+"""
+
+# Per symbol: parsed quotes, those later than 600 s after their own time, the worst lag.
+LATE_ARRIVAL_PROFILE = "WITH " + VALID_QUOTES + TIMED + r"""
+SELECT symbol, count(*) AS quotes,
+       CAST(sum(CASE WHEN (epoch_us(arrival_ts) - epoch_us(instant)) / 1e6 > 600 THEN 1 ELSE 0 END) AS BIGINT) AS late_quotes,
+       max((epoch_us(arrival_ts) - epoch_us(instant)) / 1e6) AS max_lag_seconds
+FROM timed GROUP BY 1
+"""
+
+# Instants stored under two or more timestamp spellings of one symbol.
+TIMESTAMP_SPELLING_CONFLICTS = "WITH " + VALID_QUOTES + r""",
+keys AS (SELECT DISTINCT symbol, "timestamp" FROM quotes),
+keyed AS (SELECT * FROM (SELECT symbol, "timestamp", """ + _instant('"timestamp"') + r""" AS instant FROM keys)
+          WHERE instant IS NOT NULL)
+SELECT symbol, instant, list_sort(list("timestamp")) AS spellings, CAST(count(*) AS INTEGER) AS n_spellings
+FROM keyed GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+# Daily open/high/low/close/volume per symbol over the last-arriving quote of each key.
+DAILY_OHLCV_BARS = "WITH " + VALID_QUOTES + LATEST_KEYS + r""",
+tk AS (SELECT * FROM (SELECT *, """ + _instant('"timestamp"') + r""" AS instant FROM lk) WHERE instant IS NOT NULL)
+SELECT symbol, CAST(timezone('UTC', instant) AS DATE) AS day,
+       arg_min("open", (instant, pos)) AS "open", max(high) AS high, min(low) AS low,
+       arg_max("close", (instant, pos)) AS "close", CAST(sum(volume) AS BIGINT) AS volume, count(*) AS quotes
+FROM tk GROUP BY 1, 2
+"""
