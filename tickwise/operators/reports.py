@@ -115,16 +115,16 @@ def timestamp_spelling_conflicts(latest: DataFrame) -> DataFrame:
 
 def duplicate_delivery_report(quotes_with_value: DataFrame) -> DataFrame:
     """Per symbol: deliveries, distinct message texts, distinct timestamp
-    texts.  Distinct counts are taken in two exact steps (first per
-    (symbol, value) and (symbol, timestamp), then per symbol), so a hot
-    symbol is spread over its distinct values rather than one task."""
-    per_value = quotes_with_value.groupBy("symbol", "value").agg(F.count(F.lit(1)).alias("n"))
-    by_value = per_value.groupBy("symbol").agg(F.sum("n").alias("deliveries"),
-                                                F.count(F.lit(1)).alias("distinct_values"))
-    by_key = (quotes_with_value.select("symbol", "timestamp").distinct()
-              .groupBy("symbol").agg(F.count(F.lit(1)).alias("distinct_keys")))
-    return by_value.join(by_key, "symbol").select("symbol", F.col("deliveries").cast("bigint"),
-                                                   "distinct_values", "distinct_keys")
+    texts.  A message text fixes its timestamp, so the counts come from one
+    chain of exact hash aggregates: per (symbol, timestamp, text), then per
+    (symbol, timestamp), then per symbol.  Each step is partial before its shuffle,
+    and a hot symbol is spread over its distinct texts, never one task."""
+    per_value = quotes_with_value.groupBy("symbol", "timestamp", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_key = (per_value.groupBy("symbol", "timestamp")
+               .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("texts")))
+    return (per_key.groupBy("symbol")
+            .agg(F.sum("n").cast("bigint").alias("deliveries"), F.sum("texts").cast("bigint").alias("distinct_values"),
+                 F.count(F.lit(1)).alias("distinct_keys")))
 
 
 def late_arrival_profile(quotes: DataFrame, threshold_seconds: int = C.LATE_THRESHOLD_SECONDS) -> DataFrame:

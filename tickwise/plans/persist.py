@@ -57,8 +57,11 @@ def volume_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def analytics_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = summary(spark, base_dir)
-    return upsert.analytics_merge(tables.stock_analytics(spark, base_dir), s, s)
+    """Both metric upserts at once.  The averages and volumes come from the
+    same window aggregate, so every key carries both and the merge is one
+    join that replaces both metrics (``upsert.analytics_merge`` handles two
+    separately produced sets)."""
+    return upsert.analytics_replace(tables.stock_analytics(spark, base_dir), summary(spark, base_dir))
 
 
 def window_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,44 +158,62 @@ def analytics_publish(spark: SparkSession, base_dir: str) -> DataFrame:
         "topic", "symbol", "timestamp", "window_size", "avg_price", "total_volume", "value")
 
 
-def collect_quotes_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+def collect_quotes(responses: DataFrame, folder: str) -> str:
     """The collector's quote path: landed bulk-quote responses to quote
-    messages.  One write, split by lane, holds the published messages and
-    everything set aside (failed responses, refused elements) with reasons."""
-    responses = tables.provider_responses(spark, base_dir).filter(F.col("kind") == "quotes")
-    triaged = ingest.triage(ingest.one_landing(responses))
-    failed = triaged.filter(F.col("status") != "ok").select(
-        F.lit("rejected").alias("lane"), "response_id", F.lit(None).cast("int").alias("pos"),
-        F.lit(None).cast("string").alias("symbol"), "reason", F.col("body").alias("payload"))
-    classified = ingest.classify_elements(ingest.quote_elements(responses))
-    refused = classified.filter(F.col("reason").isNotNull()).select(
-        F.lit("rejected").alias("lane"), "response_id", "pos",
-        F.coalesce("symbol", F.lit("unknown")).alias("symbol"), "reason", "payload")
-    accepted = classified.filter(F.col("reason").isNull()).withColumn("data_type", F.lit(C.REALTIME_TAG))
-    messages = accepted.select(
-        F.lit(C.QUOTE_TOPIC).alias("lane"), "response_id", "pos", "symbol", "timestamp", *C.QUOTE_PRICE_FIELDS,
-        "volume", "data_type", ingest.quote_message_value(accepted).alias("value"))
-    folder = run_folder(spark, "collector")
-    lanes = messages.unionByName(failed, allowMissingColumns=True).unionByName(refused, allowMissingColumns=True)
+    messages.  One pass over the responses, and one write split by lane,
+    holds the published messages (lane ``stock-raw-data``) and everything
+    set aside (lane ``rejected``: failed responses with the provider's
+    reason, refused elements with symbol, reason and payload)."""
+    responses = responses.filter(F.col("kind") == "quotes")
+    triaged = ingest.triage(ingest.one_landing(responses)).withColumnRenamed("reason", "response_reason")
+    rows = ingest.explode_quote_responses(triaged, keep_rejected=True, carry=["response_reason", "body"])
+    classified = ingest.classify_elements(rows, carry=["status", "response_reason", "body"])
+    failed = F.col("status") != "ok"
+    accepted = ~failed & F.col("reason").isNull()
+    lanes = classified.select(
+        F.when(accepted, F.lit(C.QUOTE_TOPIC)).otherwise(F.lit("rejected")).alias("lane"),
+        "response_id", "pos",
+        F.when(accepted, F.col("symbol")).when(~failed, F.coalesce("symbol", F.lit("unknown"))).alias("symbol"),
+        *[F.when(accepted, F.col(c)).alias(c) for c in ["timestamp", *C.QUOTE_PRICE_FIELDS, "volume"]],
+        F.when(accepted, F.lit(C.REALTIME_TAG)).alias("data_type"),
+        F.when(accepted, ingest.quote_message_value(classified.withColumn("data_type", F.lit(C.REALTIME_TAG))))
+         .alias("value"),
+        F.when(failed, F.col("response_reason")).otherwise(F.col("reason")).alias("reason"),
+        F.when(failed, F.col("body")).when(~accepted, F.col("payload")).alias("payload"))
     lanes.write.mode("overwrite").partitionBy("lane").parquet(folder)
+    return folder
+
+
+def collect_quotes_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quote messages published by the collector, read back from its lane."""
+    folder = collect_quotes(tables.provider_responses(spark, base_dir), run_folder(spark, "collector"))
     return (spark.read.parquet(f"{folder}/lane={C.QUOTE_TOPIC}")
             .select("response_id", "pos", F.lit(C.QUOTE_TOPIC).alias("topic"), "symbol", "timestamp",
                     *C.QUOTE_PRICE_FIELDS, "volume", "data_type"))
 
 
-def collect_rsi_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+def collect_rsi(responses: DataFrame, folder: str) -> str:
     """The collector's indicator path: one indicator message per ok RSI
-    response from its first series entry; failed responses are set aside
-    with the provider's note as reason."""
-    responses = tables.provider_responses(spark, base_dir).filter(F.col("kind") == "rsi")
-    failed = (ingest.triage(ingest.one_landing(responses)).filter(F.col("status") != "ok")
-              .select(F.lit("rejected").alias("lane"), "response_id", "reason", F.col("body").alias("payload")))
-    rows = ingest.indicator_project(ingest.latest_indicator(responses))
-    messages = rows.select(F.lit(C.INDICATOR_TOPIC).alias("lane"), "response_id", "symbol", "timestamp",
-                           "indicator", "value", "data_type",
-                           ingest.indicator_message_value(rows).alias("message"))
-    folder = run_folder(spark, "collector")
-    messages.unionByName(failed, allowMissingColumns=True).write.mode("overwrite").partitionBy("lane").parquet(folder)
+    response from its first series entry (lane ``stock-indicators``);
+    failed responses are set aside with the provider's note as reason (lane
+    ``rejected``).  One pass, one write split by lane."""
+    responses = responses.filter(F.col("kind") == "rsi")
+    rows = ingest.first_rsi_entry(ingest.triage(ingest.one_landing(responses)))
+    failed = F.col("status") != "ok"
+    lane = F.when(failed, F.lit("rejected")).when(F.col("rsi").isNotNull(), F.lit(C.INDICATOR_TOPIC))
+    messages = rows.select(
+        lane.alias("lane"), "response_id", F.col("request_symbol").alias("symbol"), F.col("day").alias("timestamp"),
+        F.lit(C.RSI_INDICATOR).alias("indicator"), F.col("rsi").alias("value"),
+        F.lit(C.INDICATOR_TAG).alias("data_type"), "reason", F.when(failed, F.col("body")).alias("payload"))
+    messages = messages.filter(F.col("lane").isNotNull()).withColumn(
+        "message", F.when(F.col("lane") == C.INDICATOR_TOPIC, ingest.indicator_message_value(messages)))
+    messages.write.mode("overwrite").partitionBy("lane").parquet(folder)
+    return folder
+
+
+def collect_rsi_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indicator messages published by the collector, read back from its lane."""
+    folder = collect_rsi(tables.provider_responses(spark, base_dir), run_folder(spark, "collector"))
     return (spark.read.parquet(f"{folder}/lane={C.INDICATOR_TOPIC}")
             .select("response_id", F.lit(C.INDICATOR_TOPIC).alias("topic"), "symbol", "timestamp", "indicator",
                     "value", "data_type"))
