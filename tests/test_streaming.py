@@ -72,3 +72,25 @@ def test_window_stream_equals_batch(spark, scratch, log_table):
     assert key(jobs.read_window_metrics(spark, f"{scratch}/wm").collect()) == key(windows.window_metrics(q).collect())
     key2 = lambda rows: sorted((r.symbol, r.timestamp, round(r.avg_price, 9), r.total_volume) for r in rows)
     assert key2(jobs.read_analytics(spark, f"{scratch}/an").collect()) == key2(windows.symbol_window_summary(q).collect())
+
+
+def test_indicator_stream_equals_batch_store(spark, scratch, log_table):
+    from tickwise.plans import persist
+    src = os.path.join(scratch, "log")
+    os.makedirs(src)
+    write_chunks(src, log_table, 3)
+    initial = tables.stock_indicators(spark, data_dir("sf0.01"))
+    jobs.persist_indicators(spark, S.file_log_stream(spark, src, max_files_per_trigger=1), f"{scratch}/ind",
+                            f"{scratch}/ck", f"{scratch}/q", initial=initial)
+    streamed = jobs.read_indicators(spark, f"{scratch}/ind").collect()
+    batch = persist.indicator_store(spark, data_dir("sf0.01")).collect()
+    key = lambda rows: sorted((r.symbol, r.timestamp, r.indicator_type, r.value) for r in rows)
+    assert key(streamed) == key(batch)
+    assert len({r.id for r in streamed}) == len(streamed)
+    before = {(r.symbol, r.timestamp, r.indicator_type): (r.id, r.created_at) for r in initial.collect()}
+    for r in streamed:
+        k = (r.symbol, r.timestamp, r.indicator_type)
+        if k in before:
+            assert (r.id, r.created_at) == before[k]
+        else:
+            assert r.created_at is not None and r.id not in {v[0] for v in before.values()}

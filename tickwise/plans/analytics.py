@@ -104,10 +104,6 @@ def indicator_latest_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame
     return indicators.indicator_latest_per_symbol(tables.stock_indicators(spark, base_dir))
 
 
-def message_quarantine_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    return decode.message_quarantine(tables.topic_log(spark, base_dir))
-
-
 def volume_overflow_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     m = window_metrics_frame(spark, base_dir)
     return (m.filter(~fits_int32(F.col("total_volume")))

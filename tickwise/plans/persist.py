@@ -21,9 +21,6 @@ from tickwise.sinks import topic
 from tickwise.sinks.store import VersionedTable
 from tickwise.sources import tables
 
-RAW_COLUMNS = [f.name for f in schemas.STOCK_RAW_DATA.fields]
-
-
 def raw_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid quotes as raw-table rows with their arrival position."""
     q = quotes(spark, base_dir)

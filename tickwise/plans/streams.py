@@ -8,7 +8,6 @@ the tables current.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickwise.session import run_folder
 from tickwise.sources import stream as S
