@@ -53,12 +53,10 @@ def stream_window_analytics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the raw quote table and the analytics from the whole retained
-    log into empty tables with fresh checkpoints; stops when consumed."""
+    log into empty tables with fresh checkpoints; both queries run at once
+    off the same log and stop when it is consumed."""
     root = run_folder(spark, "replay")
-    log = S.landed_log_stream(spark, base_dir)
-    jobs.persist_raw_quotes(spark, log, f"{root}/stock_raw_data", f"{root}/raw_checkpoint", f"{root}/quarantine")
-    jobs.persist_window_analytics(spark, S.landed_log_stream(spark, base_dir), f"{root}/window_metrics",
-                                  f"{root}/stock_analytics", f"{root}/window_checkpoint")
+    jobs.fan_out(spark, S.landed_log_stream(spark, base_dir), root)
     return jobs.read_raw_table(spark, f"{root}/stock_raw_data")
 
 

@@ -15,6 +15,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from tickwise import config as C
+from tickwise import schemas
 from tickwise.operators.upsert import RAW_VALUES, latest_raw_updates
 
 BATCH_ROWS = 1000
@@ -36,7 +37,7 @@ def merge_statement(url: str, target: str, staging: str) -> str:
             f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})")
 
 
-def _execute(spark: SparkSession, url: str, properties: dict, sql: str) -> None:
+def _connect(spark: SparkSession, url: str, properties: dict):
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
@@ -44,7 +45,25 @@ def _execute(spark: SparkSession, url: str, properties: dict, sql: str) -> None:
             props.setProperty(k, str(v))
     if "driver" in properties:
         jvm.java.lang.Class.forName(properties["driver"])
-    conn = jvm.java.sql.DriverManager.getConnection(url, props)
+    return jvm.java.sql.DriverManager.getConnection(url, props)
+
+
+def create_table_if_absent(spark: SparkSession, url: str, table: str, properties: dict) -> None:
+    """Create the raw quote table (64-bit volume, (symbol, timestamp) key)
+    unless the database already has it; run once before the first write."""
+    conn = _connect(spark, url, properties)
+    try:
+        meta = conn.getMetaData()
+        names = {table, table.upper(), table.lower()}
+        if any(meta.getTables(None, None, n, None).next() for n in names):
+            return
+        conn.createStatement().executeUpdate(schemas.RAW_TABLE_DDL.format(table=table))
+    finally:
+        conn.close()
+
+
+def _execute(spark: SparkSession, url: str, properties: dict, sql: str) -> None:
+    conn = _connect(spark, url, properties)
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
@@ -61,6 +80,7 @@ def upsert_raw_quotes(spark: SparkSession, updates: DataFrame, url: str, target:
     Keeps only the last update per key, stages it with ``batch_rows`` rows
     per JDBC batch, then merges in one statement; the merge is retried up to
     ``retries`` times."""
+    create_table_if_absent(spark, url, target, properties)
     staged = latest_raw_updates(updates).select(*C.RAW_KEY, *RAW_VALUES)
     props = {**properties, "batchsize": str(batch_rows)}
     staged.write.mode("overwrite").option("truncate", "true").jdbc(url, staging, properties=props)

@@ -68,8 +68,10 @@ def _quarantine(rejects: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def persist_raw_quotes(spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str,
-                       quarantine_root: str, initial: DataFrame | None = None, available_now: bool = True) -> dict:
-    """Keep the raw quote table current from the quote topic."""
+                       quarantine_root: str, initial: DataFrame | None = None, available_now: bool = True,
+                       wait: bool = True):
+    """Keep the raw quote table current from the quote topic.  Returns the
+    progress totals, or the running query when ``wait`` is false."""
     table = VersionedTable(spark, table_root)
     seed = initial if initial is not None else spark.createDataFrame([], schemas.STOCK_RAW_DATA)
     table.create_if_absent(seed.select(*RAW_COLUMNS, F.lit(None).cast("timestamp").alias("arrival_ts"),
@@ -90,7 +92,8 @@ def persist_raw_quotes(spark: SparkSession, stream: DataFrame, table_root: str,
         finally:
             checked.unpersist()
 
-    return _run(_start(stream.filter(F.col("topic") == C.QUOTE_TOPIC), apply, checkpoint, available_now=available_now))
+    query = _start(stream.filter(F.col("topic") == C.QUOTE_TOPIC), apply, checkpoint, available_now=available_now)
+    return _run(query) if wait else query
 
 
 def read_raw_table(spark: SparkSession, table_root: str) -> DataFrame:
@@ -112,7 +115,7 @@ def window_stream(stream: DataFrame, watermark: str | None = None) -> DataFrame:
 
 def persist_window_analytics(spark: SparkSession, stream: DataFrame, metrics_root: str, analytics_root: str,
                              checkpoint: str, initial_analytics: DataFrame | None = None,
-                             watermark: str | None = None, available_now: bool = True) -> dict:
+                             watermark: str | None = None, available_now: bool = True, wait: bool = True):
     """Keep window_metrics (every window, by start) and stock_analytics (one
     row per label, latest window wins, both metrics written together) current.
     Without ``watermark`` no quote is ever dropped and window state is kept
@@ -132,8 +135,21 @@ def persist_window_analytics(spark: SparkSession, stream: DataFrame, metrics_roo
         analytics.write(upsert.analytics_replace(analytics.read(before=1), windows.resolve_labels(current_windows)),
                         version=version)
 
-    return _run(_start(window_stream(stream, watermark), apply, checkpoint, output_mode="update",
-                       available_now=available_now))
+    query = _start(window_stream(stream, watermark), apply, checkpoint, output_mode="update",
+                   available_now=available_now)
+    return _run(query) if wait else query
+
+
+def fan_out(spark: SparkSession, stream: DataFrame, root: str, initial_raw: DataFrame | None = None,
+            initial_analytics: DataFrame | None = None, available_now: bool = True) -> dict:
+    """Feed the raw table and the window analytics from one decoded log with
+    two concurrent queries, each with its own checkpoint under ``root``."""
+    raw = persist_raw_quotes(spark, stream, f"{root}/stock_raw_data", f"{root}/raw_checkpoint",
+                             f"{root}/quarantine", initial=initial_raw, available_now=available_now, wait=False)
+    win = persist_window_analytics(spark, stream, f"{root}/window_metrics", f"{root}/stock_analytics",
+                                   f"{root}/window_checkpoint", initial_analytics=initial_analytics,
+                                   available_now=available_now, wait=False)
+    return {"raw": _run(raw), "windows": _run(win)}
 
 
 def read_window_metrics(spark: SparkSession, metrics_root: str) -> DataFrame:
