@@ -42,3 +42,34 @@ def test_partitioned_write_layout(spark):
     for f in files[:20]:
         symbols = pq.read_table(f.replace("file://", ""), columns=["symbol"]).column(0).to_pylist()
         assert symbols == sorted(symbols)
+
+
+def test_date_partitioned_upsert_equals_whole_rewrite(spark):
+    folder = data_dir("sf0.01")
+    by_date = persist.raw_quote_date_upsert(spark, folder)
+    whole = persist.merged_raw_table(spark, folder)
+    key = lambda df: sorted(tuple(r)[:8] for r in df.collect())
+    assert key(by_date) == key(whole)
+    expected_dates = {tuple(r)[:2]: r.quote_date for r in persist.raw_quote_partitioned_write(spark, folder).collect()}
+    assert {tuple(r)[:2]: r.quote_date for r in by_date.collect()} == expected_dates
+
+
+def test_date_partitioned_stream_rewrites_only_touched_dates(spark, scratch):
+    import pyarrow.parquet as pq2
+    from tickwise.sources import stream as S
+    from tickwise.sources import tables
+    from tickwise.streaming import jobs
+    log = pq2.read_table(os.path.join(data_dir("sf0.01"), "topic_log.parquet"))
+    src = os.path.join(scratch, "log")
+    os.makedirs(src)
+    n = log.num_rows
+    for k in range(3):
+        pq2.write_table(log.slice(k * n // 3, n // 3 + 1), os.path.join(src, f"part-{k}.parquet"))
+        os.utime(os.path.join(src, f"part-{k}.parquet"), (1_000_000 + k,) * 2)
+    initial = tables.stock_raw_data(spark, data_dir("sf0.01"))
+    jobs.persist_raw_quotes_by_date(spark, S.file_log_stream(spark, src, max_files_per_trigger=1),
+                                    f"{scratch}/raw", f"{scratch}/ck", initial=initial)
+    got = sorted(tuple(r)[:8] for r in spark.read.parquet(f"{scratch}/raw/table").select(
+        "symbol", "timestamp", "open_price", "high_price", "low_price", "close_price", "volume", "data_type").collect())
+    want = sorted(tuple(r) for r in persist.merged_raw_table(spark, data_dir("sf0.01")).collect())
+    assert got == want

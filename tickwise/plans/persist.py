@@ -17,7 +17,7 @@ from tickwise.functions.time import parse_instant, utc_date
 from tickwise.operators import decode, indicators, ingest, upsert, windows
 from tickwise.plans.analytics import quotes
 from tickwise.session import checkpoint_root, run_folder
-from tickwise.sinks import topic
+from tickwise.sinks import partitioned, topic
 from tickwise.sinks.store import VersionedTable
 from tickwise.sources import tables
 
@@ -214,3 +214,14 @@ def collect_rsi_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return (spark.read.parquet(f"{folder}/lane={C.INDICATOR_TOPIC}")
             .select("response_id", F.lit(C.INDICATOR_TOPIC).alias("topic"), "symbol", "timestamp", "indicator",
                     "value", "data_type"))
+
+
+def raw_quote_date_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """stock_raw_data kept partitioned by quote date and upserted date by
+    date: the stored table is laid out once, then the log's valid quotes
+    rewrite only the dates they touch.  Returns the table with quote_date."""
+    root = run_folder(spark, "stock_raw_data_by_date")
+    table = f"{root}/table"
+    partitioned.create_if_absent(spark, table, tables.stock_raw_data(spark, base_dir))
+    partitioned.upsert(spark, table, raw_updates(spark, base_dir), f"{root}/staging")
+    return partitioned.read(spark, table).select(*[f.name for f in PARTITIONED_RAW.fields])

@@ -24,6 +24,7 @@ from tickwise import config as C
 from tickwise import schemas
 from tickwise.functions.time import arrival_order
 from tickwise.operators import decode, upsert, windows
+from tickwise.sinks import partitioned
 from tickwise.sinks.store import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -96,6 +97,32 @@ def persist_raw_quotes(spark: SparkSession, stream: DataFrame, table_root: str,
     return _run(query) if wait else query
 
 
+def persist_raw_quotes_by_date(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
+                               initial: DataFrame | None = None, available_now: bool = True, wait: bool = True):
+    """Like ``persist_raw_quotes`` for a raw table partitioned by quote date
+    (``sinks.partitioned``): each micro-batch rewrites only the dates it
+    touches, so a batch costs what it changes, not the table's size."""
+    table = f"{root}/table"
+    seed = initial if initial is not None else spark.createDataFrame([], schemas.STOCK_RAW_DATA)
+    partitioned.create_if_absent(spark, table, seed)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        checked = decode.with_constraints(decode.decode_quotes(batch)).persist()
+        try:
+            rejected = checked.withColumn("reason", F.coalesce(
+                F.col("reason"), F.concat(F.lit("constraint: "), F.array_join("violations", ","))))
+            _quarantine(rejected.filter(~(F.col("accepted") & F.col("valid"))), f"{root}/quarantine", batch_id)
+            updates = checked.filter(F.col("accepted") & F.col("valid")).select(
+                "symbol", "timestamp", F.col("open").alias("open_price"), F.col("high").alias("high_price"),
+                F.col("low").alias("low_price"), F.col("close").alias("close_price"), "volume", "data_type", *ARRIVAL)
+            partitioned.upsert(spark, table, updates, f"{root}/staging/batch_id={batch_id}")
+        finally:
+            checked.unpersist()
+
+    query = _start(stream.filter(F.col("topic") == C.QUOTE_TOPIC), apply, checkpoint, available_now=available_now)
+    return _run(query) if wait else query
+
+
 def read_raw_table(spark: SparkSession, table_root: str) -> DataFrame:
     return VersionedTable(spark, table_root).read().select(*RAW_COLUMNS)
 
