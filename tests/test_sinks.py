@@ -39,8 +39,9 @@ def test_partitioned_write_layout(spark):
     files = out.inputFiles()
     folders = {os.path.basename(os.path.dirname(f)) for f in files}
     assert "quote_date=__HIVE_DEFAULT_PARTITION__" in folders and len(folders) > 10
-    for f in files[:20]:
-        symbols = pq.read_table(f.replace("file://", ""), columns=["symbol"]).column(0).to_pylist()
+    null_folder = [f for f in files if "__HIVE_DEFAULT_PARTITION__" in f]
+    for f in files[:20] + null_folder:
+        symbols = pq.ParquetFile(f.replace("file://", "")).read(columns=["symbol"]).column(0).to_pylist()
         assert symbols == sorted(symbols)
 
 
