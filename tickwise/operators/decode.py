@@ -92,6 +92,13 @@ def violations(symbol: Column, timestamp: Column, data_type: Column) -> Column:
     ))
 
 
+def satisfies_rules(symbol: Column, timestamp: Column, data_type: Column) -> Column:
+    """True when a row breaks none of the rules ``violations`` lists; plain
+    predicates, so the hot path stays inside generated code."""
+    return (symbol.isNotNull() & F.char_length(symbol).between(1, C.SYMBOL_MAX_CHARS) & timestamp.isNotNull()
+            & data_type.isNotNull() & (F.char_length(data_type) <= C.DATA_TYPE_MAX_CHARS))
+
+
 def with_constraints(decoded: DataFrame) -> DataFrame:
     """Add ``violations`` and ``valid`` to accepted decoded quotes."""
     return (decoded.withColumn("violations", violations(F.col("symbol"), F.col("timestamp"), F.col("data_type")))
@@ -106,9 +113,10 @@ def constraint_check(decoded: DataFrame) -> DataFrame:
 def valid_quotes(log: DataFrame, keep_value: bool = False) -> DataFrame:
     """Quotes that decode and pass the raw table's rules: the input of every
     window, upsert and report.  Every delivery is kept, repeats included."""
-    checked = with_constraints(decode_quotes(log).filter("accepted")).filter("valid")
+    decoded = decode_quotes(log)
+    ok = F.col("accepted") & satisfies_rules(F.col("symbol"), F.col("timestamp"), F.col("data_type"))
     cols = [*POSITION, *QUOTE_COLUMNS] + (["value"] if keep_value else [])
-    return checked.select(*cols)
+    return decoded.filter(ok).select(*cols)
 
 
 def raw_quote_project(decoded: DataFrame) -> DataFrame:
