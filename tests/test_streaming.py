@@ -94,3 +94,19 @@ def test_indicator_stream_equals_batch_store(spark, scratch, log_table):
             assert (r.id, r.created_at) == before[k]
         else:
             assert r.created_at is not None and r.id not in {v[0] for v in before.values()}
+
+
+def test_date_partitioned_window_stream_equals_batch(spark, scratch, log_table):
+    from tickwise.operators import upsert
+    src = os.path.join(scratch, "log")
+    os.makedirs(src)
+    write_chunks(src, log_table, 4)
+    initial = tables.stock_analytics(spark, data_dir("sf0.01"))
+    jobs.persist_window_analytics_by_date(spark, S.file_log_stream(spark, src, max_files_per_trigger=1),
+                                          f"{scratch}/out", f"{scratch}/ck", initial_analytics=initial)
+    q = decode.valid_quotes(tables.topic_log(spark, data_dir("sf0.01")))
+    key = lambda rows: sorted((r.symbol, r.window_start, r.timestamp, round(r.avg_price, 9), r.total_volume) for r in rows)
+    assert key(jobs.read_window_metrics_by_date(spark, f"{scratch}/out").collect()) == key(windows.window_metrics(q).collect())
+    expected = upsert.analytics_replace(initial, windows.symbol_window_summary(q))
+    key2 = lambda rows: sorted((r.symbol, r.timestamp, r.window_size, round(r.avg_price, 9), r.total_volume) for r in rows)
+    assert key2(jobs.read_analytics_by_date(spark, f"{scratch}/out").collect()) == key2(expected.collect())

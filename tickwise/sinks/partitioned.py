@@ -44,37 +44,55 @@ def _with_layout(df: DataFrame) -> DataFrame:
     return df.withColumn("quote_date", quote_date(F.col("timestamp"))).select(*COLUMNS)
 
 
-def _write(df: DataFrame, path: str, dynamic: bool) -> None:
-    laid_out = df.repartitionByRange("quote_date", "symbol").sortWithinPartitions("quote_date", "symbol")
-    writer = laid_out.write.mode("overwrite").partitionBy("quote_date")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-
-
 def create_if_absent(spark: SparkSession, path: str, initial: DataFrame) -> None:
     """Lay out ``initial`` (raw-table rows) by quote date unless the table exists."""
     if not complete(spark, path):
-        _write(_with_layout(initial), path, dynamic=False)
+        (_with_layout(initial).repartitionByRange("quote_date", "symbol")
+         .sortWithinPartitions("quote_date", "symbol")
+         .write.mode("overwrite").partitionBy("quote_date").parquet(path))
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*COLUMNS)
 
 
+def touched_values(df: DataFrame, col: str, limit: int = MAX_TOUCHED_DATES):
+    """The distinct values of a partition column in ``df`` when there are at
+    most ``limit`` of them (a short list), else None."""
+    rows = df.select(col).distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else [r[0] for r in rows]
+
+
+def within(col: str, values) -> F.Column:
+    """Partition filter for a list of values that may include NULL; pruned
+    by Spark when ``col`` is a partition column."""
+    if values is None:
+        return F.lit(True)
+    known = [v for v in values if v is not None]
+    keep = F.col(col).isin(known) if known else F.lit(False)
+    return keep | F.col(col).isNull() if len(known) < len(values) else keep
+
+
+def replace_partitions(spark: SparkSession, merged: DataFrame, path: str, staging: str, date_col: str,
+                       sort_col: str) -> None:
+    """Stage ``merged`` (rows of whole partitions) in the shared folder, then
+    overwrite exactly its partitions of the table at ``path``."""
+    def write(df, target, dynamic):
+        out = df.repartitionByRange(date_col, sort_col).sortWithinPartitions(date_col, sort_col)
+        writer = out.write.mode("overwrite").partitionBy(date_col)
+        if dynamic:
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(target)
+
+    write(merged, staging, dynamic=False)
+    write(spark.read.parquet(staging).select(*merged.columns), path, dynamic=True)
+
+
 def upsert(spark: SparkSession, path: str, updates: DataFrame, staging: str) -> None:
     """Upsert raw-table ``updates`` (with arrival position) into the table
     at ``path``, rewriting only the quote dates they touch."""
     updates = _with_layout(updates)
-    touched = updates.select("quote_date").distinct().limit(MAX_TOUCHED_DATES + 1).collect()
-    dates = [r.quote_date for r in touched]
-    current = read(spark, path)
-    if len(dates) <= MAX_TOUCHED_DATES:
-        known = [d for d in dates if d is not None]
-        keep = F.col("quote_date").isin(known) if known else F.lit(False)
-        if len(known) < len(dates):
-            keep = keep | F.col("quote_date").isNull()
-        current = current.filter(keep)
+    dates = touched_values(updates, "quote_date")
+    current = read(spark, path).filter(within("quote_date", dates))
     merged = raw_quote_upsert_ordered(current.drop("quote_date"), updates.drop("quote_date"))
-    _write(_with_layout(merged), staging, dynamic=False)
-    _write(spark.read.parquet(staging).select(*COLUMNS), path, dynamic=True)
+    replace_partitions(spark, _with_layout(merged), path, staging, "quote_date", "symbol")

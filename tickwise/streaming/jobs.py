@@ -16,16 +16,18 @@ window_size); the label-keyed analytics table is re-derived from them.
 """
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise import config as C
 from tickwise import schemas
-from tickwise.functions.time import arrival_order
+from tickwise.functions.time import arrival_order, utc_date
 from tickwise.operators import decode, upsert, windows
 from tickwise.sinks import partitioned
-from tickwise.sinks.store import VersionedTable
+from tickwise.sinks.store import VersionedTable, complete
 
 log = logging.getLogger(__name__)
 
@@ -241,3 +243,98 @@ def _ordered_indicator_upsert(current: DataFrame, updates: DataFrame) -> DataFra
 
 def read_indicators(spark: SparkSession, table_root: str) -> DataFrame:
     return VersionedTable(spark, table_root).read().select(*INDICATOR_COLUMNS)
+
+
+WINDOW_COLUMNS = [f.name for f in schemas.WINDOW_METRICS.fields]
+ANALYTICS_COLUMNS = [f.name for f in schemas.STOCK_ANALYTICS.fields]
+LABEL = ["symbol", "timestamp"]
+
+
+def _label_date(df: DataFrame) -> DataFrame:
+    return df.withColumn("label_date", partitioned.quote_date(F.col("timestamp")))
+
+
+def persist_window_analytics_by_date(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
+                                     initial_analytics: DataFrame | None = None, watermark: str | None = None,
+                                     available_now: bool = True, wait: bool = True):
+    """Like ``persist_window_analytics`` with tables that a micro-batch
+    rewrites only where it lands.
+
+    window_metrics is partitioned by the UTC date of window_start; arrival
+    windows of a live batch fall on the current date or two, so a batch
+    rewrites those.  stock_analytics is partitioned by the date of its label;
+    a batch recomputes only the (symbol, label) pairs it affects (the new
+    labels of its windows and the labels they had before) from the windows
+    carrying them, restores a pre-existing row where no window carries a
+    pair any more, and keeps a superseded label as a row with ``live`` false
+    so a partition never has to be emptied.  Readers take live rows
+    (``read_analytics_by_date``).  The affected pairs of each attempt of a
+    batch are appended under ``root/affected`` before the windows change, so
+    a batch repeated after a failure still recomputes every pair it touched.
+    """
+    wm_path, an_path, seed_path = f"{root}/window_metrics", f"{root}/stock_analytics", f"{root}/seed"
+    wm_schema = T.StructType(schemas.WINDOW_METRICS.fields + [T.StructField("window_date", T.DateType())])
+    if not complete(spark, wm_path):
+        spark.createDataFrame([], wm_schema).write.mode("overwrite").partitionBy("window_date").parquet(wm_path)
+    if not complete(spark, seed_path):
+        seed = initial_analytics if initial_analytics is not None else spark.createDataFrame([], schemas.STOCK_ANALYTICS)
+        seed = _label_date(seed.select(*ANALYTICS_COLUMNS)).withColumn("live", F.lit(True))
+        seed.write.mode("overwrite").partitionBy("label_date").parquet(seed_path)
+        seed.write.mode("overwrite").partitionBy("label_date").parquet(an_path)
+    an_schema = T.StructType(schemas.STOCK_ANALYTICS.fields + [T.StructField("live", T.BooleanType()),
+                                                              T.StructField("label_date", T.DateType())])
+
+    def read_windows():
+        return spark.read.schema(wm_schema).parquet(wm_path)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("window_date", utc_date(F.col("window_start"))).persist()
+        try:
+            dates = partitioned.touched_values(rows, "window_date")
+            current = read_windows().filter(partitioned.within("window_date", dates))
+            before = current.join(rows.select(*C.WINDOW_METRICS_KEY), list(C.WINDOW_METRICS_KEY), "left_semi")
+            affected_root = f"{root}/affected/batch_id={batch_id}"
+            before.select(*LABEL).union(rows.select(*LABEL)).distinct().write.mode("overwrite").parquet(
+                f"{affected_root}/attempt={uuid.uuid4().hex[:12]}")
+            merged = upsert.window_metrics_upsert(current.drop("window_date"), rows.drop("window_date"))
+            partitioned.replace_partitions(spark, merged.withColumn("window_date", utc_date(F.col("window_start"))),
+                                           wm_path, f"{root}/staging/windows/batch_id={batch_id}", "window_date",
+                                           "symbol")
+            affected = spark.read.parquet(affected_root).select(*LABEL).distinct()
+            affected = restrict_pairs(affected)
+            resolved = windows.resolve_labels(read_windows().join(affected, LABEL, "left_semi"))
+            restored = (spark.read.schema(an_schema).parquet(seed_path).join(affected, LABEL, "left_semi")
+                        .join(resolved.select(*LABEL), LABEL, "left_anti").select(*ANALYTICS_COLUMNS))
+            fresh = resolved.select(*ANALYTICS_COLUMNS).unionByName(restored).withColumn("live", F.lit(True))
+            gone = (affected.join(fresh.select(*LABEL), LABEL, "left_anti")
+                    .select(*LABEL, F.lit(C.WINDOW_SIZE_LABEL).alias("window_size"),
+                            F.lit(None).cast("double").alias("avg_price"), F.lit(None).cast("bigint").alias("total_volume"),
+                            F.lit(False).alias("live")))
+            new_rows = _label_date(fresh.unionByName(gone))
+            label_dates = partitioned.touched_values(new_rows, "label_date")
+            kept = (spark.read.schema(an_schema).parquet(an_path)
+                    .filter(partitioned.within("label_date", label_dates))
+                    .join(affected, LABEL, "left_anti"))
+            partitioned.replace_partitions(spark, kept.unionByName(new_rows.select(*kept.columns)), an_path,
+                                           f"{root}/staging/analytics/batch_id={batch_id}", "label_date", "symbol")
+        finally:
+            rows.unpersist()
+
+    query = _start(window_stream(stream, watermark), apply, checkpoint, output_mode="update",
+                   available_now=available_now)
+    return _run(query) if wait else query
+
+
+def restrict_pairs(pairs: DataFrame, row_limit: int = C.BROADCAST_ROW_LIMIT) -> DataFrame:
+    """The affected (symbol, label) pairs of a batch, broadcast for the
+    semi-joins when their count is checked to be small."""
+    n = pairs.limit(row_limit + 1).count()
+    return F.broadcast(pairs) if n <= row_limit else pairs
+
+
+def read_window_metrics_by_date(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/window_metrics").select(*WINDOW_COLUMNS)
+
+
+def read_analytics_by_date(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/stock_analytics").filter(F.col("live")).select(*ANALYTICS_COLUMNS)
