@@ -110,3 +110,18 @@ def test_date_partitioned_window_stream_equals_batch(spark, scratch, log_table):
     expected = upsert.analytics_replace(initial, windows.symbol_window_summary(q))
     key2 = lambda rows: sorted((r.symbol, r.timestamp, r.window_size, round(r.avg_price, 9), r.total_volume) for r in rows)
     assert key2(jobs.read_analytics_by_date(spark, f"{scratch}/out").collect()) == key2(expected.collect())
+
+
+def test_collector_stream_equals_batch(spark, scratch):
+    from tickwise.plans import persist
+    responses = pq.read_table(os.path.join(data_dir("sf0.01"), "provider_responses.parquet"))
+    src = os.path.join(scratch, "responses")
+    os.makedirs(src)
+    write_chunks(src, responses, 3)
+    stream = S.response_stream(spark, src, max_files_per_trigger=1)
+    report = jobs.collect_quotes_stream(spark, stream, f"{scratch}/out", f"{scratch}/ck")
+    assert report["batches"] >= 3
+    got = spark.read.parquet(f"{scratch}/out").filter("lane = 'stock-raw-data'")
+    want = persist.collect_quotes_to_topic(spark, data_dir("sf0.01"))
+    key = lambda rows: sorted((r.response_id, r.pos, r.symbol, r.close, r.volume) for r in rows)
+    assert key(got.collect()) == key(want.collect())

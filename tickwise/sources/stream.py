@@ -44,3 +44,15 @@ def landed_log_stream(spark: SparkSession, base_dir: str, max_files_per_trigger:
     """The ``topic_log`` table of a folder of landed tables, as a stream."""
     return file_log_stream(spark, base_dir, glob="topic_log*.parquet", max_files_per_trigger=max_files_per_trigger,
                            spread_to=int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def response_stream(spark: SparkSession, folder: str, glob: str | None = None,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed provider responses as a stream of files, typed by the declared
+    schema; every landed row is kept as it is."""
+    reader = spark.readStream.schema(schemas.PROVIDER_RESPONSES)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder).select(*[f.name for f in schemas.PROVIDER_RESPONSES.fields])

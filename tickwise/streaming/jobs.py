@@ -26,6 +26,7 @@ from tickwise import config as C
 from tickwise import schemas
 from tickwise.functions.time import arrival_order, utc_date
 from tickwise.operators import decode, upsert, windows
+from tickwise.plans.persist import collect_quotes
 from tickwise.sinks import partitioned
 from tickwise.sinks.store import VersionedTable, complete
 
@@ -338,3 +339,25 @@ def read_window_metrics_by_date(spark: SparkSession, root: str) -> DataFrame:
 
 def read_analytics_by_date(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/stock_analytics").filter(F.col("live")).select(*ANALYTICS_COLUMNS)
+
+
+def collect_quotes_stream(spark: SparkSession, responses: DataFrame, folder: str, checkpoint: str,
+                          copy_delay: str | None = None, available_now: bool = True, wait: bool = True):
+    """Run the collector's quote path on landed responses as they arrive;
+    each batch writes its lanes (published messages and set-aside rows) to
+    ``folder/batch_id=N``.  Copies of a response are dropped across
+    micro-batches by a streaming de-duplication on response_id, whose state
+    (one id per response, hash-partitioned) is kept for the life of the
+    query, so no response is lost however late its file lands.  With
+    ``copy_delay`` the state is bounded by a watermark on arrival_ts
+    instead, and rows later than the delay are dropped (and reported)."""
+    if copy_delay:
+        unique = responses.withWatermark("arrival_ts", copy_delay).dropDuplicatesWithinWatermark(["response_id"])
+    else:
+        unique = responses.dropDuplicates(["response_id"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        collect_quotes(batch, f"{folder}/batch_id={batch_id}")
+
+    query = _start(unique, apply, checkpoint, available_now=available_now)
+    return _run(query) if wait else query
