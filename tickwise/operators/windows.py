@@ -90,12 +90,23 @@ def event_time_window_summary(quotes: DataFrame, duration: str = C.WINDOW_DURATI
                     "quotes", "avg_price", "total_volume"))
 
 
-def feed_breadth_approx(quotes: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Per arrival window, a HyperLogLog++ estimate of distinct symbols.
-    The sketch merges map-side, so the shuffle carries one sketch per
-    window and input partition."""
-    return (tumbling_window(quotes).groupBy("window_start")
-            .agg(F.approx_count_distinct("symbol", rsd).cast("double").alias("approx_symbols")))
+def feed_breadth_approx(quotes: DataFrame, sketch: bool = False, rsd: float = 0.02) -> DataFrame:
+    """Per arrival window, the number of distinct symbols quoted.
+
+    By default the count is exact, in two hash aggregates: one row per
+    (window, symbol), deduplicated map-side, then a count per window.  That
+    shuffles at most one row per symbol and window, the size of
+    window_metrics.  With ``sketch`` a HyperLogLog++ estimate is used
+    instead, which ships one sketch per window and input partition; its
+    error is relative, so a window with only a handful of symbols can be off
+    by one (a single register collision), which is why it is not the
+    default."""
+    windowed = tumbling_window(quotes)
+    if sketch:
+        return windowed.groupBy("window_start").agg(
+            F.approx_count_distinct("symbol", rsd).cast("double").alias("approx_symbols"))
+    pairs = windowed.select("window_start", "symbol").distinct()
+    return pairs.groupBy("window_start").agg(F.count(F.lit(1)).cast("double").alias("approx_symbols"))
 
 
 def window_label_audit(quotes: DataFrame) -> DataFrame:
