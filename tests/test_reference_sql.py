@@ -43,6 +43,7 @@ CASES = [
     ("timestamp_spelling_conflicts", P.timestamp_spelling_conflicts, R.TIMESTAMP_SPELLING_CONFLICTS,
      ["symbol", "instant"]),
     ("daily_ohlcv_bars", A.daily_ohlcv_bars, R.DAILY_OHLCV_BARS, ["symbol", "day"]),
+    ("feed_breadth_approx", A.feed_breadth_approx, R.FEED_BREADTH, ["window_start"]),
 ]
 
 

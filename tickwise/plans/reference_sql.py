@@ -402,3 +402,10 @@ SELECT symbol, CAST(timezone('UTC', instant) AS DATE) AS day,
        arg_max("close", (instant, pos)) AS "close", CAST(sum(volume) AS BIGINT) AS volume, count(*) AS quotes
 FROM tk GROUP BY 1, 2
 """
+
+# Distinct symbols quoted per arrival window (exact).
+FEED_BREADTH = "WITH " + VALID_QUOTES + r"""
+SELECT time_bucket(INTERVAL 10 MINUTE, arrival_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       CAST(count(DISTINCT symbol) AS DOUBLE) AS approx_symbols
+FROM quotes GROUP BY 1
+"""
