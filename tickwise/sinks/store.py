@@ -37,22 +37,26 @@ class VersionedTable:
     def path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:08d}"
 
-    def versions(self) -> list:
-        """Committed version numbers, ascending."""
+    def _numbered(self) -> list:
+        """Version numbers with a folder, committed or not, ascending (one listing)."""
         fs, hpath = _fs(self.spark, self.root)
         if not fs.exists(hpath):
             return []
-        found = []
-        for status in fs.listStatus(hpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_PREFIX) and name[1:].isdigit():
-                if complete(self.spark, f"{self.root}/{name}"):
-                    found.append(int(name[1:]))
-        return sorted(found)
+        return sorted(int(st.getPath().getName()[1:]) for st in fs.listStatus(hpath)
+                      if st.isDirectory() and st.getPath().getName().startswith(_PREFIX)
+                      and st.getPath().getName()[1:].isdigit())
+
+    def versions(self) -> list:
+        """Committed version numbers, ascending."""
+        return [v for v in self._numbered() if complete(self.spark, self.path(v))]
 
     def latest_version(self, before: int | None = None):
-        vs = [v for v in self.versions() if before is None or v < before]
-        return vs[-1] if vs else None
+        """The newest committed version (below ``before``).  Checks markers
+        from the newest folder down, so the cost does not grow with history."""
+        for v in reversed(self._numbered()):
+            if (before is None or v < before) and complete(self.spark, self.path(v)):
+                return v
+        return None
 
     def exists(self) -> bool:
         return self.latest_version() is not None
