@@ -125,3 +125,28 @@ def test_collector_stream_equals_batch(spark, scratch):
     want = persist.collect_quotes_to_topic(spark, data_dir("sf0.01"))
     key = lambda rows: sorted((r.response_id, r.pos, r.symbol, r.close, r.volume) for r in rows)
     assert key(got.collect()) == key(want.collect())
+
+
+def test_batches_without_valid_quotes_change_nothing(spark, scratch, log_table):
+    import pyarrow as pa
+    src = os.path.join(scratch, "log")
+    os.makedirs(src)
+    write_chunks(src, log_table, 2)
+    # made-up broken messages, landed as a micro-batch of their own
+    junk = pa.table({"topic": ["stock-raw-data"] * 2, "src_partition": pa.array([99, 99], pa.int32()),
+                     "src_offset": pa.array([0, 1], pa.int64()),
+                     "arrival_ts": pa.array([0, 1], pa.timestamp("us", tz="UTC")),
+                     "value": ['{"symbol": "AAA", "close": NaN}', "not json"]})
+    pq.write_table(junk, os.path.join(src, "log-999.parquet"))
+    os.utime(os.path.join(src, "log-999.parquet"), (2_000_000,) * 2)
+    log = lambda: S.file_log_stream(spark, src, max_files_per_trigger=1)
+    jobs.persist_raw_quotes_by_date(spark, log(), f"{scratch}/raw", f"{scratch}/ck1")
+    jobs.persist_window_analytics_by_date(spark, log(), f"{scratch}/win", f"{scratch}/ck2")
+    jobs.persist_window_analytics(spark, log(), f"{scratch}/wm", f"{scratch}/an", f"{scratch}/ck3")
+    assert spark.read.parquet(f"{scratch}/raw/quarantine/batch_id=2").count() == 2
+    q = decode.valid_quotes(tables.topic_log(spark, data_dir("sf0.01")))
+    n_keys = latest.latest_per_key(q).count()
+    assert spark.read.parquet(f"{scratch}/raw/table").count() == n_keys
+    n_windows = windows.window_metrics(q).count()
+    assert jobs.read_window_metrics_by_date(spark, f"{scratch}/win").count() == n_windows
+    assert jobs.read_window_metrics(spark, f"{scratch}/wm").count() == n_windows

@@ -20,14 +20,19 @@ new version.  A failed run is repaired by running it again.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise import config as C
+from tickwise import schemas
 from tickwise.functions.time import parse_instant, utc_date
 from tickwise.operators.upsert import RAW_VALUES, raw_quote_upsert_ordered
 from tickwise.sinks.store import complete
 
 ARRIVAL = ["arrival_ts", "src_partition", "src_offset"]
 COLUMNS = [*C.RAW_KEY, *RAW_VALUES, *ARRIVAL, "quote_date"]
+LAYOUT = T.StructType(schemas.STOCK_RAW_DATA.fields + [
+    T.StructField("arrival_ts", T.TimestampType()), T.StructField("src_partition", T.IntegerType()),
+    T.StructField("src_offset", T.LongType()), T.StructField("quote_date", T.DateType())])
 
 # Above this many touched dates an upsert rewrites the table whole.
 MAX_TOUCHED_DATES = 5000
@@ -53,7 +58,7 @@ def create_if_absent(spark: SparkSession, path: str, initial: DataFrame) -> None
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*COLUMNS)
+    return spark.read.schema(LAYOUT).parquet(path).select(*COLUMNS)
 
 
 def touched_values(df: DataFrame, col: str, limit: int = MAX_TOUCHED_DATES):
@@ -85,7 +90,7 @@ def replace_partitions(spark: SparkSession, merged: DataFrame, path: str, stagin
         writer.parquet(target)
 
     write(merged, staging, dynamic=False)
-    write(spark.read.parquet(staging).select(*merged.columns), path, dynamic=True)
+    write(spark.read.schema(merged.schema).parquet(staging), path, dynamic=True)
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, staging: str) -> None:
@@ -93,6 +98,8 @@ def upsert(spark: SparkSession, path: str, updates: DataFrame, staging: str) ->
     at ``path``, rewriting only the quote dates they touch."""
     updates = _with_layout(updates)
     dates = touched_values(updates, "quote_date")
+    if dates == []:
+        return
     current = read(spark, path).filter(within("quote_date", dates))
     merged = raw_quote_upsert_ordered(current.drop("quote_date"), updates.drop("quote_date"))
     replace_partitions(spark, _with_layout(merged), path, staging, "quote_date", "symbol")

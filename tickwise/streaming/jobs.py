@@ -158,6 +158,8 @@ def persist_window_analytics(spark: SparkSession, stream: DataFrame, metrics_roo
     analytics.create_if_absent(seed.select(*[f.name for f in schemas.STOCK_ANALYTICS.fields]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         version = batch_id + 1
         merged = upsert.window_metrics_upsert(metrics.read(before=version), batch)
         path = metrics.write(merged, version=version)
@@ -292,6 +294,8 @@ def persist_window_analytics_by_date(spark: SparkSession, stream: DataFrame, roo
         rows = batch.withColumn("window_date", utc_date(F.col("window_start"))).persist()
         try:
             dates = partitioned.touched_values(rows, "window_date")
+            if dates == []:
+                return
             current = read_windows().filter(partitioned.within("window_date", dates))
             before = current.join(rows.select(*C.WINDOW_METRICS_KEY), list(C.WINDOW_METRICS_KEY), "left_semi")
             affected_root = f"{root}/affected/batch_id={batch_id}"
@@ -301,7 +305,7 @@ def persist_window_analytics_by_date(spark: SparkSession, stream: DataFrame, roo
             partitioned.replace_partitions(spark, merged.withColumn("window_date", utc_date(F.col("window_start"))),
                                            wm_path, f"{root}/staging/windows/batch_id={batch_id}", "window_date",
                                            "symbol")
-            affected = spark.read.parquet(affected_root).select(*LABEL).distinct()
+            affected = spark.read.schema("symbol string, timestamp string").parquet(affected_root).distinct()
             affected = restrict_pairs(affected)
             resolved = windows.resolve_labels(read_windows().join(affected, LABEL, "left_semi"))
             restored = (spark.read.schema(an_schema).parquet(seed_path).join(affected, LABEL, "left_semi")
@@ -334,11 +338,12 @@ def restrict_pairs(pairs: DataFrame, row_limit: int = C.BROADCAST_ROW_LIMIT) ->
 
 
 def read_window_metrics_by_date(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/window_metrics").select(*WINDOW_COLUMNS)
+    return spark.read.schema(schemas.WINDOW_METRICS).parquet(f"{root}/window_metrics").select(*WINDOW_COLUMNS)
 
 
 def read_analytics_by_date(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/stock_analytics").filter(F.col("live")).select(*ANALYTICS_COLUMNS)
+    schema = T.StructType(schemas.STOCK_ANALYTICS.fields + [T.StructField("live", T.BooleanType())])
+    return spark.read.schema(schema).parquet(f"{root}/stock_analytics").filter(F.col("live")).select(*ANALYTICS_COLUMNS)
 
 
 def collect_quotes_stream(spark: SparkSession, responses: DataFrame, folder: str, checkpoint: str,
