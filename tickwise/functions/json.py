@@ -3,10 +3,11 @@
 Messages and responses are parsed once into Spark's VARIANT type with
 ``try_parse_json``, which already refuses bare NaN/Infinity, single quotes,
 leading zeros and repeated keys.  It does tolerate text after the first
-complete value, so ``strict_json`` adds a trailing-content check: a value
-whose only braces are its outer pair cannot hide trailing text, and any
-other value is re-parsed inside an array and inside an object, which only
-succeed together when nothing follows the value.
+complete value, so ``strict_json`` parses the text as the first element of
+an array whose second element is the text's own 64-bit hash: the result is
+an array of exactly that value and that hash only when nothing follows the
+value (trailing text would have to spell out the hash of the whole text).
+One parse, however deeply the document nests.
 
 Field access is staged: ``stage_fields`` adds, per field, its VARIANT, its
 type name and its text as plain columns, and the typed readers below refer
@@ -23,36 +24,22 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integer written as text: optional sign and digits.
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 
-_SIMPLE_OBJECT = r"^\s*\{[^{}]*\}\s*$"
-
 NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parse(text: Column) -> Column:
-    """VARIANT of ``text``, or NULL when it does not start with strict JSON."""
-    return F.try_parse_json(text)
-
-
-def nothing_trailing(text: Column) -> Column:
-    """True when ``text``, already known to start with a JSON value, holds
-    nothing after it.  The wrapped re-parses run only for values with nested
-    braces, so flat messages are parsed once."""
-    wrapped_ok = (
-        F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-        & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    )
-    return text.rlike(_SIMPLE_OBJECT) | wrapped_ok
-
-
 def strict_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the VARIANT of ``text_col`` when it is exactly one
-    strict JSON value, else NULL.  The parse is its own column, so it runs
-    once per row."""
+    strict JSON value, else NULL.  The wrapped parse is its own column, so
+    it runs once per row."""
+    text = F.col(text_col)
+    tag = F.xxhash64(text).cast("string")
     raw = "_raw_" + out_col
-    parsed = F.col(raw)
-    return (df.withColumn(raw, parse(F.col(text_col)))
-              .withColumn(out_col, F.when(parsed.isNotNull() & nothing_trailing(F.col(text_col)), parsed))
+    wrapped = F.col(raw)
+    whole = ((F.try_variant_get(wrapped, "$[1]", "string") == tag)
+             & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
+    return (df.withColumn(raw, F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), tag, F.lit('"]'))))
+              .withColumn(out_col, F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant")))
               .drop(raw))
 
 
