@@ -44,6 +44,7 @@ CASES = [
      ["symbol", "instant"]),
     ("daily_ohlcv_bars", A.daily_ohlcv_bars, R.DAILY_OHLCV_BARS, ["symbol", "day"]),
     ("feed_breadth_approx", A.feed_breadth_approx, R.FEED_BREADTH, ["window_start"]),
+    ("indicator_gap_report", A.indicator_gap_report, R.INDICATOR_GAP_REPORT, ["symbol", "day"]),
 ]
 
 

@@ -114,3 +114,8 @@ def volume_overflow_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_ohlcv_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily open/high/low/close/volume bars per symbol, each key once."""
     return bars.daily_ohlcv_bars(latest.latest_per_key(quotes(spark, base_dir)))
+
+
+def indicator_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Computed RSI days with no stored RSI value."""
+    return indicators.indicator_gaps(rsi(spark, base_dir), tables.stock_indicators(spark, base_dir))

@@ -409,3 +409,11 @@ SELECT time_bucket(INTERVAL 10 MINUTE, arrival_ts, TIMESTAMPTZ '1970-01-01 00:00
        CAST(count(DISTINCT symbol) AS DOUBLE) AS approx_symbols
 FROM quotes GROUP BY 1
 """
+
+# Computed RSI days with no stored RSI row for the symbol and day.
+INDICATOR_GAP_REPORT = "WITH RECURSIVE " + VALID_QUOTES + TIMED + DAILY + RSI_CTE + r"""
+SELECT r.symbol, r.day, r.rsi AS computed_rsi
+FROM rsi r
+WHERE NOT EXISTS (SELECT 1 FROM stock_indicators s WHERE s.indicator_type = 'RSI' AND s.symbol = r.symbol
+                  AND s."timestamp" = strftime(r.day, '%Y-%m-%d'))
+"""
