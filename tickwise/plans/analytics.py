@@ -18,35 +18,43 @@ def quotes(spark: SparkSession, base_dir: str, keep_value: bool = False) -> Data
 
 
 def quote_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every quote-topic message typed, or rejected with a reason."""
     return decode.quote_decode(tables.topic_log(spark, base_dir))
 
 
 def constraint_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw table's not-null and length rules applied to accepted quotes."""
     return decode.constraint_check(decode.quote_decode(tables.topic_log(spark, base_dir)))
 
 
 def raw_quote_project(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted quotes under the raw table's column names."""
     return decode.raw_quote_project(decode.quote_decode(tables.topic_log(spark, base_dir)))
 
 
 def indicator_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every indicator-topic message typed to a four-decimal value, or rejected."""
     return decode.indicator_decode(tables.topic_log(spark, base_dir))
 
 
 def tumbling_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each valid quote's epoch-aligned 10-minute arrival window."""
     return (windows.tumbling_window(quotes(spark, base_dir))
             .select("src_partition", "src_offset", "symbol", "window_start", "window_end"))
 
 
 def window_avg_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol and arrival window: first-arrival label and mean close."""
     return windows.window_avg_price(quotes(spark, base_dir))
 
 
 def window_total_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol and arrival window: first-arrival label and 64-bit volume sum."""
     return windows.window_total_volume(quotes(spark, base_dir))
 
 
 def window_first_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol and arrival window: the first-arriving quote's timestamp text."""
     return windows.window_first_label(quotes(spark, base_dir))
 
 
@@ -56,55 +64,68 @@ def window_metrics_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def symbol_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol and label: mean close and total volume of the latest window with that label."""
     return windows.symbol_window_summary(quotes(spark, base_dir))
 
 
 def analytics_label_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The label-keyed analytics rows derived from every window."""
     return windows.resolve_labels(window_metrics_frame(spark, base_dir))
 
 
 def event_time_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per symbol and 10-minute window of the quote's own time: count, mean close, volume."""
     return windows.event_time_window_summary(quotes(spark, base_dir))
 
 
 def feed_breadth_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct symbols quoted per arrival window."""
     return windows.feed_breadth_approx(quotes(spark, base_dir))
 
 
 def window_label_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per window: whether its label is the smallest timestamp and whether a later window reuses it."""
     return windows.window_label_audit(quotes(spark, base_dir))
 
 
 def latest_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last-arriving valid quote per (symbol, timestamp)."""
     return latest.latest_per_key(quotes(spark, base_dir))
 
 
 def latest_quote_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each symbol's most recently arrived valid quote."""
     return latest.latest_quote_per_symbol(quotes(spark, base_dir))
 
 
 def daily_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Last close per symbol and UTC day of the quote's own time."""
     return indicators.daily_close(quotes(spark, base_dir))
 
 
 def rsi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wilder 14-period RSI per symbol and day."""
     return indicators.rsi(daily_close(spark, base_dir))
 
 
 def latest_computed_rsi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each symbol's RSI on its latest day with a value."""
     return indicators.latest_computed_rsi(rsi(spark, base_dir))
 
 
 def rsi_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The provider's RSI values against RSI computed from quotes."""
     provider = indicators.latest_provider_indicators(decode.indicator_decode(tables.topic_log(spark, base_dir)))
     return indicators.rsi_agreement(provider, rsi(spark, base_dir))
 
 
 def indicator_latest_per_symbol(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest stored indicator value per symbol and type."""
     return indicators.indicator_latest_per_symbol(tables.stock_indicators(spark, base_dir))
 
 
 def volume_overflow_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Windows whose volume does not fit 32 bits, with the wrapped value."""
     m = window_metrics_frame(spark, base_dir)
     return (m.filter(~fits_int32(F.col("total_volume")))
             .select("symbol", "window_start", "timestamp", "total_volume",

@@ -30,6 +30,7 @@ def raw_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merged_raw_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """stock_raw_data with the log's valid quotes upserted (not written)."""
     return upsert.raw_quote_upsert(tables.stock_raw_data(spark, base_dir), raw_updates(spark, base_dir))
 
 
@@ -42,14 +43,17 @@ def raw_quote_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The label-keyed window results of the log."""
     return windows.symbol_window_summary(quotes(spark, base_dir))
 
 
 def avg_price_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """stock_analytics after applying the window averages alone."""
     return upsert.avg_price_upsert(tables.stock_analytics(spark, base_dir), summary(spark, base_dir))
 
 
 def volume_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """stock_analytics after applying the window volumes alone."""
     return upsert.volume_upsert(tables.stock_analytics(spark, base_dir), summary(spark, base_dir))
 
 
