@@ -41,8 +41,9 @@ def symbol_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrival day: quote messages arrived, accepted and rejected."""
-    checked = decode.with_constraints(decode.decode_quotes(tables.topic_log(spark, base_dir)))
-    return reports.reject_summary(checked)
+    decoded = decode.decode_quotes(tables.topic_log(spark, base_dir))
+    valid = decode.satisfies_rules(F.col("symbol"), F.col("timestamp"), F.col("data_type"))
+    return reports.reject_summary(decoded.withColumn("valid", valid))
 
 
 def analytics_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
