@@ -45,3 +45,23 @@ def test_raw_upsert_is_idempotent(spark, rows):
     twice = upsert.raw_quote_upsert(once, q)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
     assert once.count() == len({(r[0], r[1]) for r in rows})
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(ROW, min_size=2, max_size=40), st.integers(1, 39))
+def test_ordered_upsert_ignores_batch_order_and_repeats(spark, rows, cut):
+    q = frame(spark, rows).select(
+        "symbol", "timestamp", F.col("open").alias("open_price"), F.col("high").alias("high_price"),
+        F.col("low").alias("low_price"), F.col("close").alias("close_price"), "volume", "data_type",
+        "arrival_ts", "src_partition", "src_offset")
+    empty = spark.createDataFrame([], "symbol string, timestamp string, open_price double, high_price double, "
+                                      "low_price double, close_price double, volume bigint, data_type string, "
+                                      "arrival_ts timestamp, src_partition int, src_offset bigint")
+    first = q.filter(F.col("src_offset") < cut)
+    second = q.filter(F.col("src_offset") >= cut)
+    whole = upsert.raw_quote_upsert_ordered(empty, q)
+    forward = upsert.raw_quote_upsert_ordered(upsert.raw_quote_upsert_ordered(empty, first), second)
+    backward = upsert.raw_quote_upsert_ordered(upsert.raw_quote_upsert_ordered(empty, second), first)
+    repeated = upsert.raw_quote_upsert_ordered(forward, second)
+    key = lambda df: sorted(map(tuple, df.collect()))
+    assert key(whole) == key(forward) == key(backward) == key(repeated)
