@@ -13,6 +13,12 @@ messages are cut into micro-batches.  Window analytics use a streaming
 aggregation in update mode: every micro-batch emits the full current values
 of the windows it touched, which are upserted by (symbol, window_start,
 window_size); the label-keyed analytics table is re-derived from them.
+
+The ``*_by_date`` variants keep the same tables partitioned by date and
+rewrite only the dates a micro-batch lands on, for live feeds where a batch
+is small next to the tables.  ``fan_out`` runs the raw and window queries
+side by side off one log; ``collect_quotes_stream`` runs the collector on
+landed responses as they arrive.
 """
 
 import logging
