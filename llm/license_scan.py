@@ -14,6 +14,8 @@ Fixed phrases are reported as well, with the place of every occurrence.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,9 @@ from pyspark.sql import functions as F
 from llm.tables import documents, text_of
 
 THRESHOLD = 0.8
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters, digits and all characters beyond ASCII.
+SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+SEPARATORS = SEPARATOR + "+"
 
 # Phrases whose consecutive words name a license by themselves.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -46,6 +50,27 @@ def word_count(parts: Column) -> Column:
     return F.greatest(F.size(parts) - edges, F.lit(0)).cast("long")
 
 
+def phrase_pattern(phrase: str) -> str:
+    """The phrase's words one after the other, ASCII letters in either case."""
+    inner = SEPARATORS.join(phrase.split())
+    return f"(?i:(?<=^|{SEPARATOR}){inner}(?={SEPARATOR}|\\z))"
+
+
+def phrase_places(text: Column, n_words: Column, phrase: str, label: str) -> Column:
+    """How often the phrase stands in the text, and the word numbers at which
+    its first and last place start, counted in the text around the matches."""
+    parts = F.split(text, phrase_pattern(phrase), -1)
+    before, after = F.get(parts, F.lit(0)), F.get(parts, F.size(parts) - 1)
+    return F.struct(
+        F.lit(label).alias("label"), (F.size(parts) - 1).alias("n"),
+        word_count(F.split(before, SEPARATORS)).alias("first"),
+        (n_words - word_count(F.split(after, SEPARATORS)) - len(phrase.split())).alias("last"))
+
+
+def holds_any(text: Column, parts: list[str]) -> Column:
+    return reduce(or_, [F.contains(text, F.lit(p)) for p in parts])
+
+
 def template_frequencies(docs: DataFrame, templates: dict[str, str]) -> dict[str, int]:
     """How often each template word occurs in the corpus.  The result has at
     most one row per template word."""
@@ -55,24 +80,72 @@ def template_frequencies(docs: DataFrame, templates: dict[str, str]) -> dict[str
     return {w: counts.get(w, 0) for w in vocabulary}
 
 
-def contained(lines: Column, templates: dict[str, str], frequency: dict[str, int], threshold: float) -> Column:
-    """(label, containment) of each template that a line of ``lines`` meets."""
-    order = {w: k for k, w in enumerate(sorted(frequency, key=lambda w: (frequency[w], w)))}
+def notices(lowered: Column, templates: dict[str, str], frequency: dict[str, int], threshold: float) -> Column:
+    """For each line that may hold a notice, the best matching labels and the
+    share of their words that the line has.
+
+    A line is reduced to its template words in global frequency order, which
+    is the order that the prefix and positional filters need."""
     strings = lambda xs: F.array(*[F.lit(x) for x in xs])
-    found = []
+    order = sorted(frequency, key=lambda w: (frequency[w], w))
+    plans = []
     for label, notice in templates.items():
-        ranked = sorted(set(notice.split()), key=order.get)
+        ranked = sorted(set(notice.split()), key=order.index)
         need = math.ceil(threshold * len(ranked))
-        prefix = ranked[:len(ranked) - need + 1]
-
-        def share(line, ranked=ranked, need=need, prefix=prefix):
-            enough = F.lit(False)
-            for k, word in enumerate(prefix):  # words after the first common one must suffice
-                enough = F.when(F.array_contains(line, word), F.lit(len(ranked) - k >= need)).otherwise(enough) if k else \
-                    F.array_contains(line, word)
-            candidate = (F.size(line) >= need) & F.arrays_overlap(line, strings(prefix)) & enough
-            return F.when(candidate, F.size(F.array_intersect(line, strings(ranked)))).otherwise(F.lit(0))
-
-        best = F.array_max(F.transform(lines, share))
-        found.append(F.struct(F.lit(label).alias("label"), F.when(best >= need, best / F.lit(len(ranked))).alias("share")))
-    return F.filter(F.array(*found), lambda x: x["share"].isNotNull())
+        plans.append((label, ranked, need, ranked[:len(ranked) - need + 1]))
+    rare_words = sorted({w for *_, prefix in plans for w in prefix})
+    lines = F.filter(
+        F.transform(F.split(lowered, "\n"), lambda line: F.array_intersect(strings(order), F.split(line, SEPARATORS))),
+        lambda line: (F.size(line) >= min(need for _, _, need, _ in plans)) & F.arrays_overlap(line, strings(rare_words)))
+
+    def common(line: Column, ranked, need, prefix) -> Column:
+        first = F.get(F.array_intersect(strings(prefix), line), F.lit(0))
+        return F.when(F.size(line) - F.array_position(line, first) + 1 >= need,
+                      F.size(F.array_intersect(line, strings(ranked)))).otherwise(F.lit(0))
+
+    def met(line: Column) -> Column:
+        shares = [(label, need, common(line, ranked, need, prefix), len(ranked)) for label, ranked, need, prefix in plans]
+        best = F.greatest(F.lit(0.0), *[F.when(n >= need, n / F.lit(size)).otherwise(F.lit(0.0)) for _, need, n, size in shares])
+        return F.struct(F.array_compact(F.array(*[
+            F.when((n >= need) & (n / F.lit(size) == best), F.lit(label)) for label, need, n, size in shares])).alias("labels"),
+            best.alias("share"))
+
+    found = F.transform(lines, met)
+    # A matching line has at least one of any so many words of its template;
+    # the longest ones are looked for as plain substrings before lines are cut.
+    sought = sorted({w for _, ranked, _, prefix in plans for w in sorted(ranked, key=len)[-len(prefix):]})
+    return F.when(holds_any(lowered, sought), found)
+
+
+def scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrases: dict[str, str] = PHRASES,
+         threshold: float = THRESHOLD) -> DataFrame:
+    """One row per row of ``docs``: word count, phrase places and labels.
+
+    Null text counts as empty: no words, no labels, score 0.  ``score`` is 1
+    with a phrase, else the largest containment of a notice."""
+    frequency = template_frequencies(docs, templates)
+    df = docs.select("doc_id", text_of(docs).alias("text"))
+    df = df.withColumns({"n_words": word_count(F.split("text", SEPARATORS)), "lowered": F.lower("text")})
+    # Only texts that have a phrase's last word are searched for its places.
+    named = holds_any(F.col("lowered"), sorted({p.split()[-1] for p in phrases}))
+    places = F.when(named, F.filter(F.array(*[phrase_places(F.col("text"), F.col("n_words"), p, label)
+                                              for p, label in phrases.items()]), lambda x: x["n"] > 0))
+    df = df.withColumn("places", places).withColumn("met", notices(F.col("lowered"), templates, frequency, threshold))
+    places = F.col("places")
+    none = F.array().cast("array<string>")
+    base = F.coalesce(F.transform(places, lambda x: x["label"]), none)
+    labels = lambda xs: F.array_join(F.array_sort(F.array_distinct(xs)), ",")
+    return df.select(
+        "doc_id", "n_words",
+        F.coalesce(F.aggregate(places, F.lit(0).cast("long"), lambda n, x: n + x["n"]), F.lit(0)).cast("long").alias("n_base"),
+        F.array_min(F.transform(places, lambda x: x["first"])).alias("first_word"),
+        F.array_max(F.transform(places, lambda x: x["last"])).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.concat(base, F.coalesce(F.flatten(F.transform("met", lambda x: x["labels"])), none))).alias("labels"),
+        F.when(F.size(base) > 0, F.lit(1.0)).otherwise(
+            F.coalesce(F.array_max(F.transform("met", lambda x: x["share"])), F.lit(0.0))).alias("score"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return scan(documents(spark, base_dir))

@@ -84,7 +84,9 @@ def measure(docs: DataFrame) -> DataFrame:
         lambda acc, at: F.struct((acc["n"] + at + 3 - F.greatest(acc["upto"], at)).alias("n"), (at + 3).alias("upto")),
         lambda acc: acc["n"])
     df = df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
-    return df.select("doc_id", *MEASUREMENTS)
+    # The one-row generator keeps later filters on the measurements from being
+    # rewritten into the texts' expressions and evaluated again.
+    return df.select("doc_id", F.inline(F.array(F.struct(*MEASUREMENTS))))
 
 
 def ledger(docs: DataFrame) -> DataFrame:

@@ -114,13 +114,15 @@ def listed(findings: Column) -> Column:
     return F.array_join(F.transform(findings, lambda x: F.concat_ws(":", x["rule"], x["start"], x["end"])), ",")
 
 
+def number_found(rule: str) -> Column:
+    return F.size(F.filter("findings", lambda x: x["rule"] == rule)).cast("long")
+
+
 def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document, scanned from an empty ledger.  Null text
     counts as empty; repeated rows are reported once each."""
     docs = documents(spark, base_dir)
     found = findings_by_path(docs, written(scan_unseen(docs), "secret_ledger"))
     base = F.filter("findings", lambda x: x["rule_no"] < len(BASE_RULES))
-    counts = {f"n_{r.name}": F.size(F.filter("findings", lambda x, name=r.name: x["rule"] == name)).cast("long")
-              for r in BASE_RULES}
-    return found.select("doc_id", *[c.alias(n) for n, c in counts.items()],
+    return found.select("doc_id", *[number_found(r.name).alias(f"n_{r.name}") for r in BASE_RULES],
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans"))
