@@ -254,6 +254,17 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                          F.nullif(own, F.lit(missing)).alias("component_id"))
 
 
+def drop_linked(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one row of each group of linked documents, columns
+    unchanged: the row with the group's smallest doc_id.  Texts without words
+    all stay, as do further rows with that same doc_id."""
+    groups = linked_documents(docs, percent)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    key = lambda c: F.coalesce(c.cast("string"), F.lit("")).alias("key")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key(F.col("doc_id")))
+    return rows.join(kept.select(key(F.col("doc_id"))).hint("shuffle_hash"), "key", "left_semi").select("row.*")
+
+
 def linked_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates."""
     return linked_documents(documents(spark, base_dir))
