@@ -54,12 +54,12 @@ class WordIds(dict):
     def learn(self, words: Iterable[bytes]) -> None:
         """Make sure that every one of ``words`` has its ids here."""
         words = set(words)
-        new = words.difference(self)
+        new = {w for w in words if w not in self}
         if len(self) + len(new) > CACHE_WORDS:
             self.clear()
             new = words
         ended = [w for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalpha()]
-        bare = [w for w in {b",", b"."}.union(new.difference(ended), [w[:-1] for w in ended]).difference(self)]
+        bare = [w for w in {b",", b"."}.union(new.difference(ended), [w[:-1] for w in ended]) if w not in self]
         self.update((w, self.ids(w)) for w in bare if b"<|" in w)
         bare = [w for w in bare if b"<|" not in w]
         for first in range(0, len(bare), 4096):
@@ -72,6 +72,26 @@ class WordIds(dict):
         self.update((w, self[w[:-1]] + self[w[-1:]]) for w in ended)
 
 
-# Unicode white space.  A cut before a run of it never changes the tokens.
-SPACE = r"\t-\r \x85\xa0  -     　"
+# Unicode white space.  A cut where a run of it begins never changes tokens.
+SPACE = "\t-\r \x85\xa0  -     　"
 SPACED_WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+CUT = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
+
+
+class WordCounts(dict):
+    """Word with the white space before it -> its number of tokens."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.tokenizer = load(path)
+
+    def count(self, parts: list[str]) -> list[int]:
+        """The number of tokens of each part of a text."""
+        words = [SPACED_WORD.findall(part) for part in parts]
+        new = {w for part in words for w in part if w not in self}
+        if len(self) + len(new) > CACHE_WORDS:
+            self.clear()
+            new = {w for part in words for w in part}
+        new = list(new)
+        self.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return [sum(map(self.__getitem__, part)) for part in words]
