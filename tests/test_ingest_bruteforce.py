@@ -11,8 +11,8 @@ import pytest
 from tests.conftest import data_dir
 from tickwise.plans import collect
 
-PLAIN = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
-INTEGER = re.compile(r"^[+-]?[0-9]+$")
+PLAIN = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\Z")
+INTEGER = re.compile(r"^[+-]?[0-9]+\Z")
 
 
 def strict(text):

@@ -50,6 +50,3 @@ RAW_KEY = ("symbol", "timestamp")
 ANALYTICS_KEY = ("symbol", "timestamp", "window_size")
 INDICATOR_KEY = ("symbol", "timestamp", "indicator_type")
 WINDOW_METRICS_KEY = ("symbol", "window_start", "window_size")
-
-# Largest side joined by broadcast without a shuffle (rows, checked at run time).
-BROADCAST_ROW_LIMIT = 1_000_000

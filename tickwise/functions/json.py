@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 # A number written as text: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent.  No spaces, underscores or suffixes.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer written as text: optional sign and digits.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -103,10 +103,13 @@ def staged_double(prefix: str) -> Column:
 
 def staged_long_truncated(prefix: str) -> Column:
     """64-bit integer part of a staged JSON number or plain-decimal string
-    (7.9 gives 7); NULL when not a number or outside the 64-bit range."""
+    (7.9 gives 7); NULL when not a number or outside the 64-bit range.  Text
+    without an exponent is cut at the point, so no digit is lost."""
     k, s = F.col(prefix + "_k"), F.col(prefix + "_s")
+    digits = F.substring_index(s, ".", 1)
     return (F.when(is_number_kind(k), F.try_variant_get(F.col(prefix), "$", "bigint"))
              .when(s.rlike(PLAIN_INTEGER), s.try_cast("bigint"))
+             .when(s.rlike(PLAIN_DECIMAL) & ~s.rlike("[eE]"), F.when(digits.isin("", "+", "-"), 0).otherwise(digits.try_cast("bigint")))
              .when(s.rlike(PLAIN_DECIMAL), s.try_cast("double").try_cast("bigint")))
 
 

@@ -19,5 +19,5 @@ def daily_ohlcv_bars(latest_quotes: DataFrame) -> DataFrame:
     order = F.struct("instant", "arrival_ts", "src_partition", "src_offset")
     return (timed.groupBy("symbol", utc_date(F.col("instant")).alias("day"))
             .agg(F.min_by("open", order).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
-                 F.max_by("close", order).alias("close"), F.sum("volume").alias("volume"),
+                 F.max_by("close", order).alias("close"), F.try_sum("volume").alias("volume"),
                  F.count(F.lit(1)).alias("quotes")))

@@ -28,7 +28,7 @@ def daily_symbol_activity(quotes: DataFrame) -> DataFrame:
     and the close of the last arrival."""
     return (quotes.groupBy("symbol", utc_date(F.col("arrival_ts")).alias("arrival_day"))
             .agg(F.count(F.lit(1)).alias("deliveries"), F.avg("close").alias("avg_close"),
-                 F.sum("volume").alias("total_volume"), F.max_by("close", arrival_order()).alias("last_close")))
+                 F.try_sum("volume").alias("total_volume"), F.max_by("close", arrival_order()).alias("last_close")))
 
 
 def unknown_field_report(decoded: DataFrame, parsed_keys_col: str = "keys") -> DataFrame:

@@ -3,21 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise import config as C
-
 
 def active_symbols(watchlist: DataFrame) -> DataFrame:
     """Symbols on the watchlist with ``active`` true (unique by listing)."""
     return watchlist.filter(F.col("active")).select("symbol")
 
 
-def restrict_to_symbols(df: DataFrame, symbols: DataFrame, row_limit: int = C.BROADCAST_ROW_LIMIT) -> DataFrame:
+def restrict_to_symbols(df: DataFrame, symbols: DataFrame) -> DataFrame:
     """Rows of ``df`` whose symbol equals (exact text) one of ``symbols``.
 
     A left semi join keeps each row at most once whatever the symbol list
-    holds.  The list is broadcast only after checking it has at most
-    ``row_limit`` rows; a longer list is joined by shuffle, where adaptive
-    execution splits a skewed symbol's partition."""
-    n = symbols.limit(row_limit + 1).count()
-    side = F.broadcast(symbols) if n <= row_limit else symbols
-    return df.join(side, "symbol", "left_semi")
+    holds.  Adaptive execution broadcasts a short list by its size in bytes,
+    or splits a skewed symbol's partition."""
+    return df.join(symbols, "symbol", "left_semi")

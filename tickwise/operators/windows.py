@@ -41,7 +41,7 @@ def window_metrics(quotes: DataFrame, time_col: str = "arrival_ts", duration: st
             .groupBy("symbol", "window_start")
             .agg(first_label().alias("timestamp"),
                  F.avg("close").alias("avg_price"),
-                 F.sum("volume").alias("total_volume"))
+                 F.try_sum("volume").alias("total_volume"))
             .select("symbol", "window_start", F.lit(size_label).alias("window_size"),
                     "timestamp", "avg_price", "total_volume"))
 
@@ -53,7 +53,7 @@ def window_avg_price(quotes: DataFrame) -> DataFrame:
 
 def window_total_volume(quotes: DataFrame) -> DataFrame:
     return (tumbling_window(quotes).groupBy("symbol", "window_start")
-            .agg(first_label().alias("timestamp"), F.sum("volume").alias("total_volume")))
+            .agg(first_label().alias("timestamp"), F.try_sum("volume").alias("total_volume")))
 
 
 def window_first_label(quotes: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def event_time_window_summary(quotes: DataFrame, duration: str = C.WINDOW_DURATI
     return (tumbling_window(timed, "event_ts", duration)
             .groupBy("symbol", "window_start")
             .agg(F.count(F.lit(1)).alias("quotes"), F.avg("close").alias("avg_price"),
-                 F.sum("volume").alias("total_volume"))
+                 F.try_sum("volume").alias("total_volume"))
             .select("symbol", "window_start", F.lit(size_label).alias("window_size"),
                     "quotes", "avg_price", "total_volume"))
 

@@ -92,8 +92,9 @@ def message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     root = f"{checkpoint_root(spark)}/tickwise/message_quarantine"
     run_id = uuid.uuid4().hex[:12]
     rejected = decode.message_quarantine(tables.topic_log(spark, base_dir))
-    rejected.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(root)
-    return (spark.read.parquet(f"{root}/run_id={run_id}")
+    rows = rejected.withColumn("run_id", F.lit(run_id))
+    rows.write.mode("append").partitionBy("run_id").parquet(root)
+    return (_read_part(spark, root, rows.schema, "run_id", run_id)
             .select("topic", "src_partition", "src_offset", "arrival_ts", "value", "reason"))
 
 
@@ -131,8 +132,9 @@ def rsi_indicator_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return _indicator_upsert(spark, tables.stock_indicators(spark, base_dir), indicators.rsi_as_indicators(rsi_rows))
 
 
-def _read_topic(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/topic={name}").withColumn("topic", F.lit(name))
+def _read_part(spark: SparkSession, folder: str, schema: T.StructType | str, column: str, value: str) -> DataFrame:
+    """One partition of a written folder; no rows when nothing fell into it."""
+    return spark.read.schema(schema).parquet(folder).filter(F.col(column) == value)
 
 
 def message_publish(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,8 +145,7 @@ def message_publish(spark: SparkSession, base_dir: str) -> DataFrame:
                                       ingest.indicator_project(ingest.latest_indicator(responses)))
     folder = topic.publish_files(messages, run_folder(spark, "topics"))
     cols = ["response_id", "pos", "topic", "msg_key", "value"]
-    return _read_topic(spark, folder, C.QUOTE_TOPIC).select(*cols).unionByName(
-        _read_topic(spark, folder, C.INDICATOR_TOPIC).select(*cols))
+    return spark.read.schema(messages.schema).parquet(folder).select(*cols)
 
 
 def analytics_publish(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,10 +156,18 @@ def analytics_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     messages = rows.select(F.lit(C.ANALYTICS_TOPIC).alias("topic"), "symbol", "timestamp", "window_size",
                            "avg_price", "total_volume", F.col("symbol").alias("msg_key"), value.alias("value"))
     folder = topic.publish_files(messages, run_folder(spark, "topics"))
-    return _read_topic(spark, folder, C.ANALYTICS_TOPIC).select(
+    return spark.read.schema(messages.schema).parquet(folder).select(
         "topic", "symbol", "timestamp", "window_size", "avg_price", "total_volume", "value")
 
 
+# What the collector's jobs read back of the lanes they write.
+COLLECTED_QUOTES = (
+    "response_id bigint, pos int, symbol string, timestamp string, open double, high double, low double, "
+    "close double, volume bigint, data_type string, lane string")
+COLLECTED_RSI = (
+    "response_id bigint, symbol string, timestamp string, indicator string, value double, data_type string, lane string")
+
+
 def collect_quotes(responses: DataFrame, folder: str) -> str:
     """The collector's quote path: landed bulk-quote responses to quote
     messages.  One pass over the responses, and one write split by lane,
@@ -188,7 +197,7 @@ def collect_quotes(responses: DataFrame, folder: str) -> str:
 def collect_quotes_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quote messages published by the collector, read back from its lane."""
     folder = collect_quotes(tables.provider_responses(spark, base_dir), run_folder(spark, "collector"))
-    return (spark.read.parquet(f"{folder}/lane={C.QUOTE_TOPIC}")
+    return (_read_part(spark, folder, COLLECTED_QUOTES, "lane", C.QUOTE_TOPIC)
             .select("response_id", "pos", F.lit(C.QUOTE_TOPIC).alias("topic"), "symbol", "timestamp",
                     *C.QUOTE_PRICE_FIELDS, "volume", "data_type"))
 
@@ -215,7 +224,7 @@ def collect_rsi(responses: DataFrame, folder: str) -> str:
 def collect_rsi_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indicator messages published by the collector, read back from its lane."""
     folder = collect_rsi(tables.provider_responses(spark, base_dir), run_folder(spark, "collector"))
-    return (spark.read.parquet(f"{folder}/lane={C.INDICATOR_TOPIC}")
+    return (_read_part(spark, folder, COLLECTED_RSI, "lane", C.INDICATOR_TOPIC)
             .select("response_id", F.lit(C.INDICATOR_TOPIC).alias("topic"), "symbol", "timestamp", "indicator",
                     "value", "data_type"))
 

@@ -81,7 +81,7 @@ TABLES = {
 # SQL DDL for the relational result tables (volumes widened to 64 bits).
 RAW_TABLE_DDL = """CREATE TABLE {table} (
   symbol VARCHAR(10) NOT NULL,
-  timestamp VARCHAR(64) NOT NULL,
+  timestamp TEXT NOT NULL,
   open_price DOUBLE PRECISION NOT NULL,
   high_price DOUBLE PRECISION NOT NULL,
   low_price DOUBLE PRECISION NOT NULL,

@@ -28,7 +28,7 @@ def merge_statement(url: str, target: str, staging: str) -> str:
     cols = key + RAW_VALUES
     if url.startswith("jdbc:postgresql:"):
         updates = ", ".join(f"{c} = EXCLUDED.{c}" for c in RAW_VALUES)
-        return (f"INSERT INTO {target} ({', '.join(cols)}) SELECT {', '.join(cols)} FROM {staging} "
+        return (f"INSERT INTO {target} ({', '.join(cols)}) SELECT DISTINCT {', '.join(cols)} FROM {staging} "
                 f"ON CONFLICT ({', '.join(key)}) DO UPDATE SET {updates}")
     on = " AND ".join(f"t.{k} = s.{k}" for k in key)
     sets = ", ".join(f"{c} = s.{c}" for c in RAW_VALUES)

@@ -15,7 +15,9 @@ timestamps that do not parse) and rewrites only the touched ones:
 
 Step 3 replaces date folders one by one, so a reader may briefly see some
 touched dates old and others new; every row is always either its old or its
-new version.  A failed run is repaired by running it again.
+new version.  A run that stops during step 3 leaves a complete staging
+folder without the ``_APPLIED`` marker; the next upsert with that folder
+first repeats the replacement from it, so no stored row is lost.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,7 @@ from tickwise import config as C
 from tickwise import schemas
 from tickwise.functions.time import parse_instant, utc_date
 from tickwise.operators.upsert import RAW_VALUES, raw_quote_upsert_ordered
-from tickwise.sinks.store import complete
+from tickwise.sinks.store import complete, has_marker, put_marker
 
 ARRIVAL = ["arrival_ts", "src_partition", "src_offset"]
 COLUMNS = [*C.RAW_KEY, *RAW_VALUES, *ARRIVAL, "quote_date"]
@@ -34,8 +36,8 @@ LAYOUT = T.StructType(schemas.STOCK_RAW_DATA.fields + [
     T.StructField("arrival_ts", T.TimestampType()), T.StructField("src_partition", T.IntegerType()),
     T.StructField("src_offset", T.LongType()), T.StructField("quote_date", T.DateType())])
 
-# Above this many touched dates an upsert rewrites the table whole.
-MAX_TOUCHED_DATES = 5000
+# Marks a staging folder whose rows have all reached the table.
+APPLIED = "_APPLIED"
 
 
 def quote_date(timestamp):
@@ -61,41 +63,47 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LAYOUT).parquet(path).select(*COLUMNS)
 
 
-def touched_values(df: DataFrame, col: str, limit: int = MAX_TOUCHED_DATES):
-    """The distinct values of a partition column in ``df`` when there are at
-    most ``limit`` of them (a short list), else None."""
-    rows = df.select(col).distinct().limit(limit + 1).collect()
-    return None if len(rows) > limit else [r[0] for r in rows]
+def touched_values(df: DataFrame, col: str) -> list:
+    """The distinct dates in a partition column of ``df``; their number is
+    bounded by the calendar."""
+    return [r[0] for r in df.select(col).distinct().collect()]
 
 
 def within(col: str, values) -> F.Column:
     """Partition filter for a list of values that may include NULL; pruned
     by Spark when ``col`` is a partition column."""
-    if values is None:
-        return F.lit(True)
     known = [v for v in values if v is not None]
     keep = F.col(col).isin(known) if known else F.lit(False)
     return keep | F.col(col).isNull() if len(known) < len(values) else keep
 
 
+def swap_in(spark: SparkSession, path: str, staging: str, schema: T.StructType, date_col: str, sort_col: str) -> None:
+    """Replace the table's partitions with the staged ones and mark them applied."""
+    rows = spark.read.schema(schema).parquet(staging)
+    (rows.repartitionByRange(date_col, sort_col).sortWithinPartitions(date_col, sort_col)
+     .write.mode("overwrite").partitionBy(date_col).option("partitionOverwriteMode", "dynamic").parquet(path))
+    put_marker(spark, staging, APPLIED)
+
+
+def finish_interrupted(spark: SparkSession, path: str, staging: str, schema: T.StructType, date_col: str, sort_col: str) -> None:
+    """Complete a replacement that stopped after its rows had been staged."""
+    if complete(spark, staging) and not has_marker(spark, staging, APPLIED):
+        swap_in(spark, path, staging, schema, date_col, sort_col)
+
+
 def replace_partitions(spark: SparkSession, merged: DataFrame, path: str, staging: str, date_col: str,
                        sort_col: str) -> None:
     """Stage ``merged`` (rows of whole partitions) in the shared folder, then
     overwrite exactly its partitions of the table at ``path``."""
-    def write(df, target, dynamic):
-        out = df.repartitionByRange(date_col, sort_col).sortWithinPartitions(date_col, sort_col)
-        writer = out.write.mode("overwrite").partitionBy(date_col)
-        if dynamic:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(target)
-
-    write(merged, staging, dynamic=False)
-    write(spark.read.schema(merged.schema).parquet(staging), path, dynamic=True)
+    (merged.repartitionByRange(date_col, sort_col).sortWithinPartitions(date_col, sort_col)
+     .write.mode("overwrite").partitionBy(date_col).parquet(staging))
+    swap_in(spark, path, staging, merged.schema, date_col, sort_col)
 
 
 def upsert(spark: SparkSession, path: str, updates: DataFrame, staging: str) -> None:
     """Upsert raw-table ``updates`` (with arrival position) into the table
     at ``path``, rewriting only the quote dates they touch."""
+    finish_interrupted(spark, path, staging, LAYOUT, "quote_date", "symbol")
     updates = _with_layout(updates)
     dates = touched_values(updates, "quote_date")
     if dates == []:

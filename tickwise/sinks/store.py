@@ -3,9 +3,10 @@
 Parquet folders cannot be rewritten in place while they are read, and an
 upsert reads the current table.  So each write of a ``VersionedTable`` goes
 to a new folder ``v00000001``, ``v00000002`` ...; readers take the newest
-folder that holds a ``_SUCCESS`` marker.  A streaming micro-batch writes the
-version numbered after its batch id, so a repeated batch rewrites the same
-version from the same input and leaves the same table.
+folder that holds a ``_SUCCESS`` marker.  A streaming micro-batch leaves its
+name in the version it writes.  Repeated after a failure, it finds its name on
+the newest version and writes that one again from the version before; any
+other batch, also one of a new checkpoint, writes above the newest version.
 
 Old versions are kept (the folder is the table's history); pruning them is
 an operational task for whoever owns the root folder.
@@ -24,9 +25,18 @@ def _fs(spark: SparkSession, path: str):
 
 def complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a finished Spark write."""
-    fs, hpath = _fs(spark, path)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")
-    return bool(fs.exists(marker))
+    return has_marker(spark, path, "_SUCCESS")
+
+
+def has_marker(spark: SparkSession, folder: str, name: str) -> bool:
+    fs, hpath = _fs(spark, folder)
+    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, name)))
+
+
+def put_marker(spark: SparkSession, folder: str, name: str) -> None:
+    """An empty file that readers of the folder skip (``name`` starts with _)."""
+    fs, hpath = _fs(spark, folder)
+    fs.create(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, name), True).close()
 
 
 class VersionedTable:
@@ -58,6 +68,18 @@ class VersionedTable:
                 return v
         return None
 
+    def version_for(self, batch: str) -> int:
+        """The version that the micro-batch named ``batch`` has to write."""
+        latest = self.latest_version()
+        if latest is None:
+            return 0
+        return latest if has_marker(self.spark, self.path(latest), f"_batch-{batch}") else latest + 1
+
+    def write_batch(self, df: DataFrame, version: int, batch: str) -> str:
+        path = self.write(df, version=version)
+        put_marker(self.spark, path, f"_batch-{batch}")
+        return path
+
     def exists(self) -> bool:
         return self.latest_version() is not None
 

@@ -40,10 +40,11 @@ def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topics, option
         F.col("timestamp").alias("arrival_ts"), F.col("value").cast("string").alias("value"))
 
 
-def landed_log_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landed_log_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
+                      spread_to: int | None = None) -> DataFrame:
     """The ``topic_log`` table of a folder of landed tables, as a stream."""
     return file_log_stream(spark, base_dir, glob="topic_log*.parquet", max_files_per_trigger=max_files_per_trigger,
-                           spread_to=int(spark.conf.get("spark.sql.shuffle.partitions")))
+                           spread_to=spread_to)
 
 
 def response_stream(spark: SparkSession, folder: str, glob: str | None = None,

@@ -26,14 +26,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def spread(spark: SparkSession, df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when its scan yields fewer
-    partitions than the session's shuffle partitions.
+    """Hash-partition ``df`` on ``keys`` if the session sets
+    ``spark.tickwise.spreadScans`` and the scan yields fewer partitions than
+    the session's shuffle partitions.
 
     JSON parsing dominates the log jobs; a file written as one row group is
-    read by one task, which would leave the parse on one core.  Large inputs
-    already scan into many splits and are left as they are, so no shuffle
-    is added at scale.  Hashing on a deterministic key keeps recomputed
+    read by one task, which leaves the parse on one core.  The setting is for
+    such small tables on one machine and is off by default.  Hashing on a deterministic key keeps recomputed
     partitions identical."""
+    if spark.conf.get("spark.tickwise.spreadScans", "false") != "true":
+        return df
     target = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if df.rdd.getNumPartitions() >= target:
         return df

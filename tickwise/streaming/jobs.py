@@ -2,10 +2,9 @@
 
 Each job decodes micro-batches with the same operators as the batch jobs and
 keeps its tables with ``foreachBatch`` upserts into ``VersionedTable``s.
-Batch ``b`` reads the newest version below ``b + 1`` and writes version
-``b + 1``, so a batch repeated after a failure rewrites the same version
-from the same input: restarts from the checkpoint neither lose nor
-re-apply messages.
+A batch repeated after a failure rewrites its own version from the same
+input, and every other batch writes above the newest version: restarts, also
+from a new checkpoint, neither lose nor re-apply messages.
 
 Raw quotes carry their arrival position in the table and a row is only
 replaced by a later-arriving quote, so the result does not depend on how
@@ -21,6 +20,7 @@ side by side off one log; ``collect_quotes_stream`` runs the collector on
 landed responses as they arrive.
 """
 
+import hashlib
 import logging
 import uuid
 
@@ -43,9 +43,14 @@ ARRIVAL = ["arrival_ts", "src_partition", "src_offset"]
 
 
 def _run(query) -> dict:
-    """Wait for an available-now query and report its progress totals."""
-    query.awaitTermination()
-    progress = query.recentProgress
+    """Wait for an available-now query and report its progress totals.  Spark
+    keeps the latest updates only, so they are gathered while it runs."""
+    updates = {}
+    running = True
+    while running:
+        running = not query.awaitTermination(1)
+        updates.update({(p["batchId"], p["timestamp"]): p for p in query.recentProgress})
+    progress = list(updates.values())
     dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in progress for op in p.get("stateOperators", []))
     rows = sum(p.get("numInputRows", 0) for p in progress)
     if dropped:
@@ -53,6 +58,10 @@ def _run(query) -> dict:
     return {"input_rows": rows, "rows_dropped_by_watermark": dropped, "batches": len(progress)}
 
 
+def _batch_name(checkpoint: str, batch_id: int) -> str:
+    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-{batch_id}"
+
+
 def _start(stream: DataFrame, apply, checkpoint: str, output_mode: str = "append", available_now: bool = True):
     writer = (stream.writeStream.foreachBatch(apply).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
@@ -97,8 +106,9 @@ def persist_raw_quotes(spark: SparkSession, stream: DataFrame, table_root: str,
             updates = checked.filter(F.col("accepted") & F.col("valid")).select(
                 "symbol", "timestamp", F.col("open").alias("open_price"), F.col("high").alias("high_price"),
                 F.col("low").alias("low_price"), F.col("close").alias("close_price"), "volume", "data_type", *ARRIVAL)
-            current = table.read(before=batch_id + 1)
-            table.write(upsert.raw_quote_upsert_ordered(current, updates), version=batch_id + 1)
+            name = _batch_name(checkpoint, batch_id)
+            version = table.version_for(name)
+            table.write_batch(upsert.raw_quote_upsert_ordered(table.read(before=version), updates), version, name)
         finally:
             checked.unpersist()
 
@@ -144,7 +154,7 @@ def window_stream(stream: DataFrame, watermark: str | None = None) -> DataFrame:
     w = F.window("arrival_ts", C.WINDOW_DURATION)
     return (quotes.groupBy("symbol", w.alias("w"))
             .agg(windows.first_label().alias("timestamp"), F.avg("close").alias("avg_price"),
-                 F.sum("volume").alias("total_volume"))
+                 F.try_sum("volume").alias("total_volume"))
             .select("symbol", F.col("w.start").alias("window_start"),
                     F.lit(C.WINDOW_SIZE_LABEL).alias("window_size"), "timestamp", "avg_price", "total_volume"))
 
@@ -164,14 +174,17 @@ def persist_window_analytics(spark: SparkSession, stream: DataFrame, metrics_roo
     analytics.create_if_absent(seed.select(*[f.name for f in schemas.STOCK_ANALYTICS.fields]))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        version = batch_id + 1
-        merged = upsert.window_metrics_upsert(metrics.read(before=version), batch)
-        path = metrics.write(merged, version=version)
-        current_windows = spark.read.parquet(path)
-        analytics.write(upsert.analytics_replace(analytics.read(before=1), windows.resolve_labels(current_windows)),
-                        version=version)
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            name = _batch_name(checkpoint, batch_id)
+            version = metrics.version_for(name)
+            path = metrics.write_batch(upsert.window_metrics_upsert(metrics.read(before=version), batch), version, name)
+            labels = windows.resolve_labels(spark.read.parquet(path))
+            analytics.write_batch(upsert.analytics_replace(analytics.read(before=1), labels), analytics.version_for(name), name)
+        finally:
+            batch.unpersist()
 
     query = _start(window_stream(stream, watermark), apply, checkpoint, output_mode="update",
                    available_now=available_now)
@@ -187,7 +200,11 @@ def fan_out(spark: SparkSession, stream: DataFrame, root: str, initial_raw: Data
     win = persist_window_analytics(spark, stream, f"{root}/window_metrics", f"{root}/stock_analytics",
                                    f"{root}/window_checkpoint", initial_analytics=initial_analytics,
                                    available_now=available_now, wait=False)
-    return {"raw": _run(raw), "windows": _run(win)}
+    try:
+        return {"raw": _run(raw), "windows": _run(win)}
+    finally:  # if one fails, the other must not run on alone
+        for query in (raw, win):
+            query.stop()
 
 
 def read_window_metrics(spark: SparkSession, metrics_root: str) -> DataFrame:
@@ -219,8 +236,9 @@ def persist_indicators(spark: SparkSession, stream: DataFrame, table_root: str,
             last = F.max_by(F.struct(F.col("value_dec").alias("value"), *ARRIVAL), arrival_order())
             updates = (decoded.filter("accepted").groupBy(*C.INDICATOR_KEY).agg(last.alias("u"))
                        .select(*C.INDICATOR_KEY, "u.value", "u.arrival_ts", "u.src_partition", "u.src_offset"))
-            current = table.read(before=batch_id + 1)
-            table.write(_ordered_indicator_upsert(current, updates), version=batch_id + 1)
+            name = _batch_name(checkpoint, batch_id)
+            version = table.version_for(name)
+            table.write_batch(_ordered_indicator_upsert(table.read(before=version), updates), version, name)
         finally:
             decoded.unpersist()
 
@@ -298,7 +316,10 @@ def persist_window_analytics_by_date(spark: SparkSession, stream: DataFrame, roo
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("window_date", utc_date(F.col("window_start"))).persist()
+        staged_windows, staged_labels = (f"{root}/staging/{part}/batch_id={batch_id}" for part in ("windows", "analytics"))
         try:
+            partitioned.finish_interrupted(spark, wm_path, staged_windows, wm_schema, "window_date", "symbol")
+            partitioned.finish_interrupted(spark, an_path, staged_labels, an_schema, "label_date", "symbol")
             dates = partitioned.touched_values(rows, "window_date")
             if dates == []:
                 return
@@ -309,10 +330,8 @@ def persist_window_analytics_by_date(spark: SparkSession, stream: DataFrame, roo
                 f"{affected_root}/attempt={uuid.uuid4().hex[:12]}")
             merged = upsert.window_metrics_upsert(current.drop("window_date"), rows.drop("window_date"))
             partitioned.replace_partitions(spark, merged.withColumn("window_date", utc_date(F.col("window_start"))),
-                                           wm_path, f"{root}/staging/windows/batch_id={batch_id}", "window_date",
-                                           "symbol")
+                                           wm_path, staged_windows, "window_date", "symbol")
             affected = spark.read.schema("symbol string, timestamp string").parquet(affected_root).distinct()
-            affected = restrict_pairs(affected)
             resolved = windows.resolve_labels(read_windows().join(affected, LABEL, "left_semi"))
             restored = (spark.read.schema(an_schema).parquet(seed_path).join(affected, LABEL, "left_semi")
                         .join(resolved.select(*LABEL), LABEL, "left_anti").select(*ANALYTICS_COLUMNS))
@@ -327,7 +346,7 @@ def persist_window_analytics_by_date(spark: SparkSession, stream: DataFrame, roo
                     .filter(partitioned.within("label_date", label_dates))
                     .join(affected, LABEL, "left_anti"))
             partitioned.replace_partitions(spark, kept.unionByName(new_rows.select(*kept.columns)), an_path,
-                                           f"{root}/staging/analytics/batch_id={batch_id}", "label_date", "symbol")
+                                           staged_labels, "label_date", "symbol")
         finally:
             rows.unpersist()
 
@@ -336,13 +355,6 @@ def persist_window_analytics_by_date(spark: SparkSession, stream: DataFrame, roo
     return _run(query) if wait else query
 
 
-def restrict_pairs(pairs: DataFrame, row_limit: int = C.BROADCAST_ROW_LIMIT) -> DataFrame:
-    """The affected (symbol, label) pairs of a batch, broadcast for the
-    semi-joins when their count is checked to be small."""
-    n = pairs.limit(row_limit + 1).count()
-    return F.broadcast(pairs) if n <= row_limit else pairs
-
-
 def read_window_metrics_by_date(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(schemas.WINDOW_METRICS).parquet(f"{root}/window_metrics").select(*WINDOW_COLUMNS)
 
