@@ -164,7 +164,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                        F.xxhash64("doc_id", text).alias("row_key"), text.alias("text"))
     frequent, total = frequent_minimisers(rows)
     buckets = total // BUCKET_WINDOWS + 1
-    repeats = (window_runs(rows, frequent).groupBy(F.pmod("route", F.lit(buckets * 8)).alias("bucket"))
+    runs = window_runs(rows, frequent).withColumn("bucket", F.pmod("route", F.lit(buckets * 8)).cast("int")).drop("route")
+    repeats = (runs.groupBy("bucket")
                .applyInArrow(repeats_in_bucket, REMOVED).distinct()
                .groupBy("row_key").agg(F.collect_list(F.struct("start", "n")).alias("removed")))
 
