@@ -26,7 +26,7 @@ from llm.tokens import WordIds, tokenizer_file
 
 END_TOKEN = 1
 SEQUENCE_TOKENS = 4096
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 8 << 20
 PIECES = "doc_id long, piece int, start long, length long, tokens binary"
 
 
