@@ -90,3 +90,22 @@ RAW_TABLE_DDL = """CREATE TABLE {table} (
   data_type VARCHAR(20) NOT NULL,
   PRIMARY KEY (symbol, timestamp)
 )"""
+
+ANALYTICS_TABLE_DDL = """CREATE TABLE {table} (
+  symbol VARCHAR(10) NOT NULL,
+  timestamp TEXT NOT NULL,
+  window_size VARCHAR(10) NOT NULL,
+  avg_price DOUBLE PRECISION DEFAULT 0 NOT NULL,
+  total_volume BIGINT DEFAULT 0 NOT NULL,
+  PRIMARY KEY (symbol, timestamp, window_size)
+)"""
+
+INDICATORS_TABLE_DDL = """CREATE TABLE {table} (
+  id BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY,
+  symbol VARCHAR(10) NOT NULL,
+  timestamp TEXT NOT NULL,
+  indicator_type VARCHAR(20) NOT NULL,
+  value DECIMAL(10,4) NOT NULL,
+  created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP,
+  UNIQUE (symbol, timestamp, indicator_type)
+)"""

@@ -1,6 +1,6 @@
-"""Upserting the raw quote table into a relational database.
+"""Upserting the result tables into a relational database.
 
-Spark's JDBC writer only inserts, so the upsert is staged: the last update
+Spark's JDBC writer only inserts, so an upsert is staged: one update
 per key is written to a staging table in batches (``batchsize`` rows per
 statement batch, retried by Spark's task retries), then one statement
 merges the staging table into the target.  Both steps are idempotent: the
@@ -13,25 +13,26 @@ Connection settings (URL, user, password, driver) come from the caller.
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise import config as C
 from tickwise import schemas
-from tickwise.operators.upsert import RAW_VALUES, latest_raw_updates
+from tickwise.operators.upsert import RAW_VALUES, latest_indicator_updates, latest_raw_updates
 
 BATCH_ROWS = 1000
 MAX_RETRIES = 5
 
 
-def merge_statement(url: str, target: str, staging: str) -> str:
-    """The single statement that merges ``staging`` into ``target``."""
-    key = list(C.RAW_KEY)
-    cols = key + RAW_VALUES
+def merge_statement(url: str, target: str, staging: str, key=C.RAW_KEY, values=RAW_VALUES) -> str:
+    """The single statement that merges ``staging`` into ``target``.  Columns
+    outside ``key`` and ``values`` keep what they hold, or their defaults."""
+    cols = [*key, *values]
     if url.startswith("jdbc:postgresql:"):
-        updates = ", ".join(f"{c} = EXCLUDED.{c}" for c in RAW_VALUES)
+        updates = ", ".join(f"{c} = EXCLUDED.{c}" for c in values)
         return (f"INSERT INTO {target} ({', '.join(cols)}) SELECT DISTINCT {', '.join(cols)} FROM {staging} "
                 f"ON CONFLICT ({', '.join(key)}) DO UPDATE SET {updates}")
     on = " AND ".join(f"t.{k} = s.{k}" for k in key)
-    sets = ", ".join(f"{c} = s.{c}" for c in RAW_VALUES)
+    sets = ", ".join(f"{c} = s.{c}" for c in values)
     return (f"MERGE INTO {target} t USING {staging} s ON {on} "
             f"WHEN MATCHED THEN UPDATE SET {sets} "
             f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})")
@@ -48,16 +49,17 @@ def _connect(spark: SparkSession, url: str, properties: dict):
     return jvm.java.sql.DriverManager.getConnection(url, props)
 
 
-def create_table_if_absent(spark: SparkSession, url: str, table: str, properties: dict) -> None:
-    """Create the raw quote table (64-bit volume, (symbol, timestamp) key)
-    unless the database already has it; run once before the first write."""
+def create_table_if_absent(spark: SparkSession, url: str, table: str, properties: dict,
+                           ddl: str = schemas.RAW_TABLE_DDL) -> None:
+    """Create ``table`` by ``ddl``, the raw quote table's unless given,
+    unless the database already has it."""
     conn = _connect(spark, url, properties)
     try:
         meta = conn.getMetaData()
         names = {table, table.upper(), table.lower()}
         if any(meta.getTables(None, None, n, None).next() for n in names):
             return
-        conn.createStatement().executeUpdate(schemas.RAW_TABLE_DDL.format(table=table))
+        conn.createStatement().executeUpdate(ddl.format(table=table))
     finally:
         conn.close()
 
@@ -75,16 +77,38 @@ def _execute(spark: SparkSession, url: str, properties: dict, sql: str) -> None:
 
 def upsert_raw_quotes(spark: SparkSession, updates: DataFrame, url: str, target: str, staging: str,
                       properties: dict, batch_rows: int = BATCH_ROWS, retries: int = MAX_RETRIES) -> None:
-    """Upsert raw-table ``updates`` (with arrival columns) into ``target``.
+    """Upsert the last of the raw-table ``updates`` (with arrival columns)
+    per key into ``target``."""
+    _upsert(spark, latest_raw_updates(updates), url, target, staging, properties, C.RAW_KEY, RAW_VALUES,
+            schemas.RAW_TABLE_DDL, batch_rows, retries)
 
-    Keeps only the last update per key, stages it with ``batch_rows`` rows
-    per JDBC batch, then merges in one statement; the merge is retried up to
-    ``retries`` times."""
-    create_table_if_absent(spark, url, target, properties)
-    staged = latest_raw_updates(updates).select(*C.RAW_KEY, *RAW_VALUES)
+
+def upsert_window_metric(spark: SparkSession, rows: DataFrame, metric: str, url: str, target: str, staging: str,
+                         properties: dict, size_label: str = C.WINDOW_SIZE_LABEL,
+                         batch_rows: int = BATCH_ROWS, retries: int = MAX_RETRIES) -> None:
+    """Upsert ``metric`` (avg_price or total_volume) of label-keyed window
+    results, one row per (symbol, timestamp).  The other metric stays as it
+    is, or 0 in a new row."""
+    _upsert(spark, rows.withColumn("window_size", F.lit(size_label)), url, target, staging, properties,
+            C.ANALYTICS_KEY, [metric], schemas.ANALYTICS_TABLE_DDL, batch_rows, retries)
+
+
+def upsert_indicators(spark: SparkSession, updates: DataFrame, url: str, target: str, staging: str,
+                      properties: dict, batch_rows: int = BATCH_ROWS, retries: int = MAX_RETRIES) -> None:
+    """Upsert the last of the indicator ``updates`` (with arrival columns)
+    per key.  Existing rows keep their id and creation time."""
+    _upsert(spark, latest_indicator_updates(updates), url, target, staging, properties,
+            C.INDICATOR_KEY, ["value"], schemas.INDICATORS_TABLE_DDL, batch_rows, retries)
+
+
+def _upsert(spark: SparkSession, rows: DataFrame, url: str, target: str, staging: str, properties: dict,
+            key, values, ddl: str, batch_rows: int, retries: int) -> None:
+    """Stage ``rows``, one per key, with ``batch_rows`` rows per JDBC batch,
+    then merge in one statement; the merge is retried up to ``retries`` times."""
+    create_table_if_absent(spark, url, target, properties, ddl)
     props = {**properties, "batchsize": str(batch_rows)}
-    staged.write.mode("overwrite").option("truncate", "true").jdbc(url, staging, properties=props)
-    sql = merge_statement(url, target, staging)
+    rows.select(*key, *values).write.mode("overwrite").option("truncate", "true").jdbc(url, staging, properties=props)
+    sql = merge_statement(url, target, staging, key, values)
     for attempt in range(retries + 1):
         try:
             _execute(spark, url, properties, sql)
