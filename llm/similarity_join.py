@@ -35,7 +35,7 @@ from llm.tables import documents, text_of, written
 SHINGLE = 5
 PERCENT = 80
 SLICE = 2 << 20
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 TILE_SHINGLES = 4_000_000
 GROUPS = 128
 LEAF = 16

@@ -3,7 +3,7 @@
 Both supported kinds of tokenizer never join characters across the start of
 white space, so a text's tokens are the tokens of its words in order.  A
 word's tokens are kept for the next time it occurs, which makes long texts
-cheap; the store is emptied when it reaches ``CACHE_WORDS``.
+cheap; a store that reaches ``CACHE_WORDS`` keeps only the words in use.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Iterable
 
 import numpy as np
 
-CACHE_WORDS = 1 << 20
+CACHE_WORDS = 1 << 19
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,8 +56,9 @@ class WordIds(dict):
         words = set(words)
         new = {w for w in words if w not in self}
         if len(self) + len(new) > CACHE_WORDS:
+            common = {w: self[w] for w in words.difference(new)}
             self.clear()
-            new = words
+            self.update(common)
         ended = [w for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalpha()]
         bare = [w for w in {b",", b"."}.union(new.difference(ended), [w[:-1] for w in ended]) if w not in self]
         self.update((w, self.ids(w)) for w in bare if b"<|" in w)

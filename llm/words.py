@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
-_LOWER = np.arange(256, dtype=np.uint64)
+_BYTE = np.arange(1, 257, dtype=np.uint64)
+_LOWER = _BYTE.copy()
 _LOWER[0x41:0x5B] += 0x20
-_BYTE = np.arange(256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,10 +71,11 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool) -> tuple[np.ndarra
     if not len(start):
         return np.empty(0, dtype=np.uint64), start, end, before
     size = end - start
-    at = np.flatnonzero(inside[1:-1])
     first = np.cumsum(size) - size
-    values = (_LOWER if lower else _BYTE)[data[at]] + np.uint64(1)
-    values *= powers(int(size.max()))[np.arange(len(at)) - np.repeat(first, size)]
+    values = (_LOWER if lower else _BYTE)[data[inside[1:-1]]]
+    place = np.arange(len(values), dtype=np.int32)  # a text has less than 2 GB
+    place -= np.repeat(first.astype(np.int32), size)
+    values *= powers(int(size.max()))[place]
     return mix(np.add.reduceat(values, first)), start, end, before
 
 
