@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.numeric import fits_int32, wrap_int32
-from tickwise.operators import bars, decode, indicators, latest, windows
+from tickwise.operators import bars, decode, history, indicators, latest, windows
 from tickwise.sources import tables
 
 
@@ -140,3 +140,19 @@ def daily_ohlcv_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 def indicator_gap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Computed RSI days with no stored RSI value."""
     return indicators.indicator_gaps(rsi(spark, base_dir), tables.stock_indicators(spark, base_dir))
+
+
+def macd(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily MACD and signal line per symbol."""
+    return indicators.macd(daily_close(spark, base_dir))
+
+
+def window_rsi_asof(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each arrival window's mean price and the provider RSI known at its end."""
+    decoded = decode.indicator_decode(tables.topic_log(spark, base_dir))
+    return indicators.window_rsi_asof(window_metrics_frame(spark, base_dir), decoded)
+
+
+def raw_quote_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each raw quote and when it was current."""
+    return history.raw_quote_history(quotes(spark, base_dir))
