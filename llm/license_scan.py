@@ -1,8 +1,9 @@
 """License notices found by an exact set-similarity join with templates.
 
-A text block (a line) holds a notice when at least ``THRESHOLD`` of the
-template's distinct words occur in it.  The join is exact and reads few
-blocks closely: template words are ordered by their frequency in the whole
+A text block holds a notice when at least ``THRESHOLD`` of the template's
+distinct words occur in it.  Blocks are the lines and, for notices wrapped over
+several lines, all runs of as many words as the template has that go on past a
+line's end.  The join is exact and reads few blocks closely: template words are ordered by their frequency in the whole
 corpus, and a block can only reach the threshold if it has one of the
 template's rarest words (prefix filter), enough distinct words (length
 filter) and enough template words left from the first common one on
@@ -81,10 +82,10 @@ def template_frequencies(docs: DataFrame, templates: dict[str, str]) -> dict[str
 
 
 def notices(lowered: Column, templates: dict[str, str], frequency: dict[str, int], threshold: float) -> Column:
-    """For each line that may hold a notice, the best matching labels and the
-    share of their words that the line has.
+    """For each line that may hold a notice, and each line end that one may be
+    wrapped at, the best matching labels and the share of their words found.
 
-    A line is reduced to its template words in global frequency order, which
+    A block is reduced to its template words in global frequency order, which
     is the order that the prefix and positional filters need."""
     strings = lambda xs: F.array(*[F.lit(x) for x in xs])
     order = sorted(frequency, key=lambda w: (frequency[w], w))
@@ -92,29 +93,62 @@ def notices(lowered: Column, templates: dict[str, str], frequency: dict[str, int
     for label, notice in templates.items():
         ranked = sorted(set(notice.split()), key=order.index)
         need = math.ceil(threshold * len(ranked))
-        plans.append((label, ranked, need, ranked[:len(ranked) - need + 1]))
-    rare_words = sorted({w for *_, prefix in plans for w in prefix})
-    lines = F.filter(
-        F.transform(F.split(lowered, "\n"), lambda line: F.array_intersect(strings(order), F.split(line, SEPARATORS))),
-        lambda line: (F.size(line) >= min(need for _, _, need, _ in plans)) & F.arrays_overlap(line, strings(rare_words)))
-
-    def common(line: Column, ranked, need, prefix) -> Column:
-        first = F.get(F.array_intersect(strings(prefix), line), F.lit(0))
-        return F.when(F.size(line) - F.array_position(line, first) + 1 >= need,
-                      F.size(F.array_intersect(line, strings(ranked)))).otherwise(F.lit(0))
-
-    def met(line: Column) -> Column:
-        shares = [(label, need, common(line, ranked, need, prefix), len(ranked)) for label, ranked, need, prefix in plans]
+        plans.append((label, ranked, need, ranked[:len(ranked) - need + 1], len(notice.split())))
+    rare_words = sorted({w for _, _, _, prefix, _ in plans for w in prefix})
+    least = min(need for _, _, need, _, _ in plans)
+    reach = max(length for *_, length in plans) - 1
+
+    def reduced(words: Column) -> Column:
+        return F.array_intersect(strings(order), words)
+
+    def possible(block: Column) -> Column:
+        return (F.size(block) >= least) & F.arrays_overlap(block, strings(rare_words))
+
+    def common(block: Column, ranked, need, prefix) -> Column:
+        first = F.get(F.array_intersect(strings(prefix), block), F.lit(0))
+        return F.when(F.size(block) - F.array_position(block, first) + 1 >= need,
+                      F.size(F.array_intersect(block, strings(ranked)))).otherwise(F.lit(0))
+
+    def in_line(line: Column) -> Column:
+        return F.array(*[common(line, ranked, need, prefix) for _, ranked, need, prefix, _ in plans])
+
+    def around_end(lines: Column, k: Column) -> Column:
+        """The last words of line k and the first ones after it."""
+        line = F.get(lines, k)
+        n = F.least(F.size(line), F.lit(reach))
+        after = F.flatten(F.transform(F.slice(lines, k + 2, F.lit(reach)), lambda x: F.slice(x, 1, reach)))
+        words = F.concat(F.slice(line, F.size(line) - n + 1, n), F.slice(after, 1, reach))
+        return F.struct(n.alias("n"), words.alias("words"), reduced(words).alias("block"))
+
+    def wrapped(end: Column) -> Column:
+        """The most words of each template in a run that starts before the
+        line's end and goes on after it."""
+        def most(ranked, need, prefix, length) -> Column:
+            starts = F.sequence(F.greatest(F.lit(1), end["n"] - length + 2), end["n"])
+            runs = F.transform(starts, lambda at: common(reduced(F.slice(end["words"], at, F.lit(length))), ranked, need, prefix))
+            return F.when(common(end["block"], ranked, need, prefix) >= need, F.array_max(runs)).otherwise(F.lit(0))
+
+        return F.array(*[most(ranked, need, prefix, length) if length > 1 else F.lit(0) for _, ranked, need, prefix, length in plans])
+
+    def met(counts: Column) -> Column:
+        shares = [(label, need, F.get(counts, F.lit(k)), len(ranked)) for k, (label, ranked, need, _, _) in enumerate(plans)]
         best = F.greatest(F.lit(0.0), *[F.when(n >= need, n / F.lit(size)).otherwise(F.lit(0.0)) for _, need, n, size in shares])
         return F.struct(F.array_compact(F.array(*[
             F.when((n >= need) & (n / F.lit(size) == best), F.lit(label)) for label, need, n, size in shares])).alias("labels"),
             best.alias("share"))
 
-    found = F.transform(lines, met)
-    # A matching line has at least one of any so many words of its template;
+    def found(lines: Column) -> Column:
+        ends = F.transform(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), lambda _, k: around_end(lines, k))
+        return F.transform(F.concat(
+            F.transform(F.filter(F.transform(lines, reduced), possible), in_line),
+            F.transform(F.filter(ends, lambda end: possible(end["block"])), wrapped)), met)
+
+    lines = F.transform(F.split(lowered, "\n"), lambda line: F.array_remove(F.split(line, SEPARATORS), ""))
+    lines = F.filter(lines, lambda words: F.size(words) > 0)
+    # A matching block has at least one of any so many words of its template;
     # the longest ones are looked for as plain substrings before lines are cut.
-    sought = sorted({w for _, ranked, _, prefix in plans for w in sorted(ranked, key=len)[-len(prefix):]})
-    return F.when(holds_any(lowered, sought), found)
+    sought = sorted({w for _, ranked, _, prefix, _ in plans for w in sorted(ranked, key=len)[-len(prefix):]})
+    return F.when(holds_any(lowered, sought), F.get(F.transform(F.array(lines), found), F.lit(0)))
 
 
 def scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrases: dict[str, str] = PHRASES,
