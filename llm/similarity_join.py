@@ -22,9 +22,11 @@ Sets and shingles are known by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,9 +82,11 @@ def cut_binary(values: np.ndarray, ends: np.ndarray) -> pa.Array:
 def postings(rows: DataFrame, buckets: int) -> DataFrame:
     """Per slice of the input, a row that lists its documents and their sets,
     and a row per bucket with the shingles that fall there.  Equal sets of a
-    slice are sent once."""
+    slice are sent once.  A slice is named by its partition and its place there,
+    so slices with equal rows stay apart."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for first, data, offsets in W.slices(batch["text"], SLICE):
@@ -97,7 +101,7 @@ def postings(rows: DataFrame, buckets: int) -> DataFrame:
                 at = np.repeat(of, sizes)[sent].astype(np.uint32)
                 shingles = shingles[sent]
                 doc_ids = ids[first:first + len(sizes)]
-                name = int(W.mix((W.mix(digests) + doc_ids.view(np.uint64)).sum(keepdims=True)).view(np.int64)[0])
+                name = int(W.mix(np.array([next(places)], dtype=np.uint64)).view(np.int64)[0])
                 bucket = (shingles % np.uint64(buckets)).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
                 order = np.argsort(bucket, kind="stable")
                 present, counts = np.unique(bucket, return_counts=True)
