@@ -97,7 +97,8 @@ def frequent_minimisers(rows: DataFrame) -> tuple[list[int], int]:
 
 def window_runs(rows: DataFrame, frequent: list[int]) -> DataFrame:
     """Packed runs of windows, and (without ``prints``) runs already known to
-    repeat an earlier window."""
+    repeat an earlier window.  Those need no comparison and are routed by their
+    row, so the copies of a frequent passage do not meet in its bucket."""
     crowded = np.array(frequent, dtype=np.int64).view(np.uint64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,7 +110,9 @@ def window_runs(rows: DataFrame, frequent: list[int]) -> DataFrame:
                     continue
                 doc_ids = ids[first + w.text]
                 later = later_copies(w.prints, doc_ids, w.start)
+                row_keys = keys[first + w.text]
                 route = np.where(np.isin(w.minimiser, crowded), w.prints, w.minimiser)
+                route = np.where(later, row_keys.view(np.uint64), route)
                 cuts = np.ones(len(route), dtype=bool)
                 cuts[1:] = (route[1:] != route[:-1]) | (w.text[1:] != w.text[:-1]) | (later[1:] != later[:-1])
                 begin = np.flatnonzero(cuts)
@@ -117,7 +120,7 @@ def window_runs(rows: DataFrame, frequent: list[int]) -> DataFrame:
                 packed = pa.Array.from_buffers(pa.binary(), len(begin), [None, pa.py_buffer(ends * 8), pa.py_buffer(w.prints)])
                 known = pa.array(later[begin])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(route[begin].view(np.int64)), pa.array(doc_ids[begin]), pa.array(keys[first + w.text[begin]]),
+                    [pa.array(route[begin].view(np.int64)), pa.array(doc_ids[begin]), pa.array(row_keys[begin]),
                      pa.array(w.start[begin].astype(np.int32)), pa.array(np.diff(ends)),
                      pc.if_else(known, pa.scalar(None, pa.binary()), packed)],
                     ["route", "doc_id", "row_key", "start", "n", "prints"])
