@@ -27,7 +27,10 @@ from llm.tables import documents, text_of
 from llm.tokens import tokenizer_file
 
 SPACE = "▁"  # stands for a space in pieces
-WORD = re.compile(f"{SPACE}*+[^{SPACE}]++|{SPACE}++")
+# Where a text may be cut, finest first: a model takes the first way that
+# leaves all its pieces whole.  Letters, a digit, other signs; or only words.
+CUTS = [re.compile(rf"{SPACE}*+(?:[^\W\d_²]++|\d|(?:[^\w{SPACE}]|[_²])++)|{SPACE}++"),
+        re.compile(f"{SPACE}*+[^{SPACE}]++|{SPACE}++")]
 PAIRS = 1 << 20
 
 
@@ -44,15 +47,16 @@ class PieceIds(Store):
             raise ValueError("the model must spell unknown characters as bytes")
         special = lambda i: model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)
         ids = {model.id_to_piece(i): i for i in range(model.vocab_size()) if not special(i)}
-        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in ids):
+        self.cut = next((cut for cut in CUTS if all(map(cut.fullmatch, ids))), None)
+        if self.cut is None:
             raise ValueError("white space may only stand at the start of a piece")
         self.scores = {piece: model.get_score(i) for piece, i in ids.items()}
         self.codes = {piece: i.to_bytes(4, "little") for piece, i in ids.items()}
         self.bytes = [model.piece_to_id(f"<0x{b:02X}>").to_bytes(4, "little") for b in range(256)]
-        self.fitting: dict[tuple[str, str], bool] = {}
+        self.n_fitting, self.fitting = 0, {piece: {} for piece in ids}  # piece -> piece before it -> whether it fits
         self.ending = ahocorasick.Automaton()
-        for piece in ids:
-            self.ending.add_word(piece, (len(piece), piece))
+        for piece, fitting in self.fitting.items():
+            self.ending.add_word(piece, (len(piece), piece, fitting))
         self.ending.make_automaton()
 
     def merged(self, parts: list[str]) -> list[str]:
@@ -67,17 +71,20 @@ class PieceIds(Store):
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
     def fits(self, before: str, piece: str) -> bool:
-        if len(self.fitting) >= PAIRS:
-            self.fitting.clear()
-        fit = self.fitting[before, piece] = self.merged([*before, *piece]) == ([before, piece] if before else [piece])
+        if self.n_fitting >= PAIRS:
+            self.n_fitting = 0
+            for known in self.fitting.values():
+                known.clear()
+        self.n_fitting += 1
+        fit = self.fitting[piece][before] = self.merged([*before, *piece]) == ([before, piece] if before else [piece])
         return fit
 
     def make(self, word: str) -> bytes:
-        last, fitting, done = [""] * (len(word) + 1), self.fitting, -1
-        for end, (size, piece) in self.ending.iter(word):
+        last, done = [""] * (len(word) + 1), -1
+        for end, (size, piece, fitting) in self.ending.iter(word):
             if end != done:
                 before = last[end + 1 - size]
-                fit = fitting.get((before, piece))
+                fit = fitting.get(before)
                 if fit or fit is None and self.fits(before, piece):
                     last[end + 1], done = piece, end
         ids, at = [], len(word)
@@ -92,7 +99,7 @@ class PieceIds(Store):
 
     def ids(self, text: str) -> bytes:
         """Ids of a whole text, the end id last."""
-        return b"".join(map(self.__getitem__, WORD.findall(self.library.normalize(text)))) + self.library.eos_id().to_bytes(4, "little")
+        return b"".join(map(self.__getitem__, self.cut.findall(self.library.normalize(text)))) + self.library.eos_id().to_bytes(4, "little")
 
 
 def encoded(docs: DataFrame, model_path: str) -> DataFrame:
@@ -118,7 +125,9 @@ def decoded(rows: DataFrame, model_path: str) -> DataFrame:
     Null ids count as none and spell an empty text."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = kept(f"pieces {model_path}", lambda: PieceIds(model_path)).library
+        from sentencepiece import SentencePieceProcessor
+
+        library = SentencePieceProcessor(model_file=model_path)
         for batch in batches:
             texts = [library.decode(ids.as_py() or []) for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
