@@ -129,10 +129,12 @@ def decoded(rows: DataFrame, model_path: str) -> DataFrame:
 
         library = SentencePieceProcessor(model_file=model_path)
         for batch in batches:
-            texts = [library.decode(ids.as_py() or []) for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+            ids = batch["ids"].flatten().to_numpy(zero_copy_only=False)
+            texts = [library.decode(part.tolist()) for part in np.split(ids, np.cumsum(batch["size"])[:-1])] if batch.num_rows else []
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
-    return rows.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>")).mapInArrow(decode, "doc_id long, ids array<int>, text string")
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array().cast("array<int>"))
+    return rows.select(F.col("doc_id").cast("long"), ids.alias("ids"), F.size(ids).alias("size")).mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
 
 def document_piece_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
