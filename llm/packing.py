@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from llm.stores import kept
 from llm.tables import documents, text_of
 from llm.tokens import WordIds, tokenizer_file
 
@@ -154,12 +155,12 @@ def tokenized(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOK
     width = 4 * capacity
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordIds(tokenizer_path)
+        cache = kept(f"words {tokenizer_path}", lambda: WordIds(tokenizer_path))
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
                 texts = [cache.words(t) for t in part["text"].to_pylist()]
-                cache.learn([w for words in texts for w in words])
+                cache.learn(texts)
                 rows: list[tuple] = []
                 for doc_id, words in zip(part["doc_id"].to_pylist(), texts):
                     ids = b"".join(map(cache.__getitem__, words)) + end

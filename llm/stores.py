@@ -17,19 +17,19 @@ LONGEST = 64
 class Store(dict):
     """Values by word, made by ``make`` when they are missing.
 
-    Holds two generations of at most ``ENTRIES`` words each.  When the newer
+    Holds two generations of at most ``entries`` words each.  When the newer
     one is full it becomes the older one, and what was not used since the last
     change is forgotten; frequent words therefore stay."""
 
-    def __init__(self):
+    def __init__(self, entries: int = ENTRIES):
         super().__init__()
-        self.older: dict = {}
+        self.entries, self.older = entries, {}
 
     def make(self, word):
         raise NotImplementedError
 
     def keep(self, items: dict) -> None:
-        if len(self) + len(items) > ENTRIES:
+        if len(self) + len(items) > self.entries:
             self.older = dict(self)
             self.clear()
         self.update(items)

@@ -3,17 +3,19 @@
 Both supported kinds of tokenizer never join characters across the start of
 white space, so a text's tokens are the tokens of its words in order.  A
 word's tokens are kept for the next time it occurs, which makes long texts
-cheap; a store that reaches ``CACHE_WORDS`` keeps only the words in use.
+cheap.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 
+from llm.stores import LONGEST, Store
+
 CACHE_WORDS = 1 << 19
 
 
@@ -28,16 +30,19 @@ def load(path: str):
     return Tokenizer.from_file(path)
 
 
-class WordIds(dict):
+# A letter, then signs: the signs are a token run of their own.
+ENDED = re.compile(rb"(.*[a-z])([!-&(-/:-@\[-`{-~]+)", re.DOTALL)
+
+
+class WordIds(Store):
     """Word (UTF-8) -> its ids as little-endian unsigned 32-bit numbers, for
     a tokenizer that ignores case and white space.
 
     New words are encoded many at a time, with a special token between them
-    to tell them apart.  A comma or full stop after a letter is always a token
-    run of its own, so such words reuse the word before it."""
+    to tell them apart.  Words that end in signs reuse what stands before."""
 
     def __init__(self, path: str, mark: str = "<|endoftext|>"):
-        super().__init__()
+        super().__init__(CACHE_WORDS)
         self.tokenizer, self.mark = load(path), mark
         self.mark_id = self.tokenizer.token_to_id(mark)
 
@@ -47,30 +52,27 @@ class WordIds(dict):
             data = data.lower()
         return data.replace(b"\n", b" ").split(b" ")
 
-    def ids(self, word: bytes) -> bytes:
+    def make(self, word: bytes) -> bytes:
         encoded = self.tokenizer.encode(word.decode(), add_special_tokens=False)
         return np.array(encoded.ids, dtype="<u4").tobytes()
 
-    def learn(self, words: Iterable[bytes]) -> None:
-        """Make sure that every one of ``words`` has its ids here."""
-        words = set(words)
-        new = {w for w in words if w not in self}
-        if len(self) + len(new) > CACHE_WORDS:
-            common = {w: self[w] for w in words.difference(new)}
-            self.clear()
-            self.update(common)
-        ended = [w for w in new if w[-1:] in (b",", b".") and w[-2:-1].isalpha()]
-        bare = [w for w in {b",", b"."}.union(new.difference(ended), [w[:-1] for w in ended]) if w not in self]
-        self.update((w, self.ids(w)) for w in bare if b"<|" in w)
-        bare = [w for w in bare if b"<|" not in w]
+    def learn(self, texts: list[list[bytes]]) -> None:
+        """Encode all short words of these texts that are not here yet."""
+        new = {w for w in set().union(*texts) if w not in self and len(w) <= LONGEST}
+        found = {w: self.older[w] for w in new if w in self.older}
+        ended = {w: m.groups() for w in new.difference(found) if b"<|" not in w and (m := ENDED.fullmatch(w))}
+        known = lambda w: w in found or w in self
+        bare = [w for w in {*new.difference(found, ended), *chain(*ended.values())} if b"<|" not in w and not known(w)]
         for first in range(0, len(bare), 4096):
             part = bare[first:first + 4096]
             text = self.mark.join(map(bytes.decode, part)) + self.mark
             ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
             ends = (np.flatnonzero(ids == self.mark_id) * 4).tolist()
             data = ids.tobytes()
-            self.update((w, data[a:b]) for w, a, b in zip(part, [0, *[e + 4 for e in ends]], ends))
-        self.update((w, self[w[:-1]] + self[w[-1:]]) for w in ended)
+            found.update((w, data[a:b]) for w, a, b in zip(part, [0, *[e + 4 for e in ends]], ends))
+        ids_of = lambda w: found[w] if w in found else self[w]
+        found.update([(w, ids_of(a) + ids_of(b)) for w, (a, b) in ended.items()])
+        self.keep(found)
 
 
 # Unicode white space.  A cut where a run of it begins never changes tokens.

@@ -37,9 +37,9 @@ def test_long_text_without_spaces(pieces):
     assert len(pieces) == before
 
 
-def test_small_store_changes_nothing(pieces, monkeypatch):
-    monkeypatch.setitem(piece_tokens.Store.keep.__globals__, "ENTRIES", 7)
+def test_small_store_changes_nothing(pieces):
     small = piece_tokens.PieceIds(PATH)
+    small.entries = 7
     text = " ".join(f"word{k % 11} common" for k in range(200))
     assert ids_of(small, text) == pieces.library.encode(text, add_eos=True)
     assert len(small) <= 7 and len(small.older) <= 7
