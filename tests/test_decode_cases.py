@@ -16,6 +16,7 @@ CASES = {
     "fraction_volume": (GOOD.replace('"volume": 100', '"volume": 7.9'), True, {"volume": 7}),
     "quoted_fraction_volume": (GOOD.replace('"volume": 100', '"volume": "7.9"'), True, {"volume": 7}),
     "big_volume": (GOOD.replace('"volume": 100', '"volume": 3000000000'), True, {"volume": 3000000000}),
+    "quoted_exponent_volume": (GOOD.replace('"volume": 100', '"volume": "9007199254740993e0"'), True, {"volume": 9007199254740993}),
     "tolerated_fields": (GOOD[:-1] + ', "avgPrice": 0.0, "totalVolume": 0}', True, {}),
     "lower_case_symbol": (GOOD.replace('"AAA"', '"aaa"'), True, {"symbol": "aaa"}),
     "unknown_field": (GOOD[:-1] + ', "venue": "X"}', False, {}),
@@ -64,13 +65,16 @@ def test_constraints_list_violations_in_order(spark):
 def test_indicator_values_round_half_away_from_zero(spark):
     def msg(value):
         return json.dumps({"symbol": "AAA", "timestamp": "2024-01-03", "indicator": "RSI", "value": value, "dataType": "indicator"})
-    vals = [55.12345, "55.12345", 1000000.0, "NaN", None, -0.00005, 999999.99994]
+    vals = [55.12345, "55.12345", 1000000.0, "NaN", None, -0.00005, 999999.99994,
+            "0.00004999999999999999999", "999999.99994999999999999999", "4.9999e-5", 5e-5, 7, ".5", "-5.", "1e400"]
     rows = [("stock-indicators", 0, i, "2024-01-03T10:00:00", msg(v)) for i, v in enumerate(vals)]
     out = {r.src_offset: r for r in decode.indicator_decode(log_frame(spark, rows)).collect()}
     assert str(out[0].value) == "55.1235" and str(out[1].value) == "55.1235"
     assert not out[2].accepted and not out[3].accepted and not out[4].accepted
     assert str(out[5].value) == "-0.0001"
     assert str(out[6].value) == "999999.9999"
+    assert [f"{out[i].value}" for i in range(7, 14)] == ["0.0000", "999999.9999", "0.0000", "0.0001", "7.0000", "0.5000", "-5.0000"]
+    assert not out[14].accepted
 
 
 def test_quarantine_accounts_for_every_rejected_message(spark):

@@ -26,7 +26,7 @@ def test_window_aggregate_shuffles_once(spark):
     q = decode.valid_quotes(tables.read_table(spark, data_dir("sf0.01"), "topic_log"))
     plan = windows.window_metrics(q)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(symbol") == 1
-    assert "partial_min_by" in plan and "partial_avg" in plan and "partial_sum" in plan
+    assert "partial_min_by" in plan and "partial_avg" in plan and "partial_try_sum" in plan
 
 
 def test_scan_prunes_columns_and_pushes_topic_filter(spark):
@@ -67,11 +67,16 @@ def test_watchlist_filter_same_with_and_without_broadcast(spark):
     folder = data_dir("sf0.01")
     q = analytics.quotes(spark, folder)
     symbols = watchlist.active_symbols(tables.watchlist(spark, folder))
-    small = watchlist.restrict_to_symbols(q, symbols)
-    large = watchlist.restrict_to_symbols(q, symbols, row_limit=0)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    key = lambda df: sorted((r.src_partition, r.src_offset) for r in df.collect())
-    assert key(small) == key(large)
+    threshold, found = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), []
+    try:
+        for limit, join in ((threshold, "BroadcastHashJoin"), ("-1", "SortMergeJoin")):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            kept = watchlist.restrict_to_symbols(q, symbols)
+            assert join in kept._jdf.queryExecution().executedPlan().toString()
+            found.append(sorted((r.src_partition, r.src_offset) for r in kept.collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found[0] == found[1] != []
 
 
 def test_latest_computed_rsi_is_last_row(spark):

@@ -25,7 +25,6 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 
 NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def strict_json(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
@@ -110,16 +109,24 @@ def staged_long_truncated(prefix: str) -> Column:
     return (F.when(is_number_kind(k), F.try_variant_get(F.col(prefix), "$", "bigint"))
              .when(s.rlike(PLAIN_INTEGER), s.try_cast("bigint"))
              .when(s.rlike(PLAIN_DECIMAL) & ~s.rlike("[eE]"), F.when(digits.isin("", "+", "-"), 0).otherwise(digits.try_cast("bigint")))
-             .when(s.rlike(PLAIN_DECIMAL), s.try_cast("double").try_cast("bigint")))
+             .when(s.rlike(PLAIN_DECIMAL), s.try_cast("decimal(38,18)").try_cast("bigint")))
 
 
-def staged_decimal(prefix: str) -> Column:
-    """Exact decimal(38,18) value of a staged JSON number or plain-decimal
-    string; falls back to the double value for exponents beyond that range."""
+def rounded(text: Column, places: int) -> Column:
+    """A number's text rounded half away from zero; NULL when it has more than
+    30 digits before the point.  Only the digit after the last kept one
+    decides, so the text is cut there first: rounding a long fraction twice
+    could carry.  Numbers with an exponent are read to 30 places."""
+    cut = F.regexp_extract(text, rf"^[+-]?[0-9]*(\.[0-9]{{0,{places + 1}}})?", 0)
+    half_up = lambda number, scale: F.round(number.try_cast(f"decimal(38,{scale})"), places)
+    return F.when(text.rlike("[eE]"), F.coalesce(half_up(text, 30), half_up(text, places + 1))).otherwise(half_up(cut, places + 1))
+
+
+def staged_rounded(prefix: str, places: int = 4) -> Column:
+    """A staged JSON number or plain-decimal string rounded from its digits as
+    written."""
     k, s = F.col(prefix + "_k"), F.col(prefix + "_s")
-    return (F.when(k.startswith("DECIMAL") | k.isin(*INTEGER_KINDS),
-                   F.try_variant_get(F.col(prefix), "$", "decimal(38,18)"))
-             .when(s.rlike(PLAIN_DECIMAL), s.try_cast("decimal(38,18)")))
+    return rounded(F.when(is_number_kind(k), as_string(F.col(prefix))).when(s.rlike(PLAIN_DECIMAL), s), places)
 
 
 def settle(df: DataFrame) -> DataFrame:

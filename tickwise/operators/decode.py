@@ -137,9 +137,7 @@ def decode_indicators(log: DataFrame) -> DataFrame:
     msgs = J.strict_json(log.filter(F.col("topic") == C.INDICATOR_TOPIC), "value", "_v")
     staged = J.stage_fields(msgs.withColumn("_kind", J.kind(F.col("_v"))), "_v",
                             ("symbol", "timestamp", "indicator", "value"))
-    staged = staged.select("*", J.staged_decimal("_f_value").alias("_exact"), J.staged_double("_f_value").alias("_approx"))
-    staged = staged.withColumn("_value", F.round(F.coalesce(
-        F.col("_exact"), F.when(J.finite(F.col("_approx")), F.col("_approx").try_cast("decimal(38,18)"))), 4))
+    staged = staged.withColumn("_value", J.staged_rounded("_f_value"))
     sym, ts, ind = F.col("_f_symbol_s"), F.col("_f_timestamp_s"), F.col("_f_indicator_s")
     reason = _first_reason(
         (F.col("_v").isNull(), "invalid JSON"),

@@ -33,6 +33,12 @@ def _join(current: DataFrame, updates: DataFrame, key) -> DataFrame:
     return _flagged(current, "old").join(_flagged(updates, "new"), cond, "full_outer")
 
 
+def raw_rows(quotes: DataFrame) -> DataFrame:
+    """Decoded quotes under the raw table's names, with their arrival position."""
+    prices = [F.col(c).alias(f"{c}_price") for c in C.QUOTE_PRICE_FIELDS]
+    return quotes.select(*C.RAW_KEY, *prices, "volume", "data_type", "arrival_ts", "src_partition", "src_offset")
+
+
 def latest_raw_updates(updates: DataFrame) -> DataFrame:
     """Last update per (symbol, timestamp) in arrival order; ``updates`` are
     raw-table rows carrying arrival_ts, src_partition and src_offset."""
@@ -162,3 +168,17 @@ def indicator_upsert(current: DataFrame, updates: DataFrame, first_new_id: int)
     return (merged.sortWithinPartitions(*C.INDICATOR_KEY)
             .select(F.when(F.col("_existed"), F.col("id")).otherwise(new_id).alias("id"),
                     *C.INDICATOR_KEY, "value", "created_at"))
+
+
+def insert_missing_indicators(current: DataFrame, values: DataFrame, first_new_id: int) -> DataFrame:
+    """stock_indicators with a row for every key of ``values`` that it lacks.
+
+    ``values`` are (symbol, timestamp, indicator_type, value) rows with the
+    place of the response they came in.  A key takes its value from the
+    response landed last, there from its last entry.  Existing rows stay as
+    they are."""
+    last = F.max_by("value", F.struct("arrival_ts", "src_partition", "src_offset", "response_id", "pos"))
+    missing = values.groupBy(*C.INDICATOR_KEY).agg(last.alias("value")).join(current, list(C.INDICATOR_KEY), "left_anti")
+    new_id = F.lit(first_new_id) + F.monotonically_increasing_id()
+    return current.unionByName(missing.sortWithinPartitions(*C.INDICATOR_KEY).select(
+        new_id.alias("id"), *C.INDICATOR_KEY, "value", F.current_timestamp().alias("created_at")))

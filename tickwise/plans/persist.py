@@ -23,10 +23,7 @@ from tickwise.sources import tables
 
 def raw_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid quotes as raw-table rows with their arrival position."""
-    q = quotes(spark, base_dir)
-    return q.select("symbol", "timestamp", F.col("open").alias("open_price"), F.col("high").alias("high_price"),
-                    F.col("low").alias("low_price"), F.col("close").alias("close_price"), "volume", "data_type",
-                    "arrival_ts", "src_partition", "src_offset")
+    return upsert.raw_rows(quotes(spark, base_dir))
 
 
 def merged_raw_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,6 +129,16 @@ def rsi_indicator_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return _indicator_upsert(spark, tables.stock_indicators(spark, base_dir), indicators.rsi_as_indicators(rsi_rows))
 
 
+def rsi_history_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """stock_indicators with the gaps filled from the whole RSI series of the
+    landed responses, written as a new version and read back."""
+    current = tables.stock_indicators(spark, base_dir)
+    top = current.agg(F.max("id")).first()[0]
+    filled = upsert.insert_missing_indicators(current, ingest.rsi_series(tables.provider_responses(spark, base_dir)), (top or 0) + 1)
+    path = VersionedTable(spark, run_folder(spark, "stock_indicators")).write(filled)
+    return spark.read.schema(schemas.STOCK_INDICATORS).parquet(path)
+
+
 def _read_part(spark: SparkSession, folder: str, schema: T.StructType | str, column: str, value: str) -> DataFrame:
     """One partition of a written folder; no rows when nothing fell into it."""
     return spark.read.schema(schema).parquet(folder).filter(F.col(column) == value)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.session import run_folder
 from tickwise.sources import stream as S
 from tickwise.sources import tables
-from tickwise.streaming import jobs
+from tickwise.streaming import event_windows, jobs
 
 
 def quote_stream_source(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,3 +67,19 @@ def indicator_persist(spark: SparkSession, base_dir: str) -> DataFrame:
                             f"{root}/checkpoint", f"{root}/quarantine",
                             initial=tables.stock_indicators(spark, base_dir))
     return jobs.read_indicators(spark, f"{root}/stock_indicators")
+
+
+def rsi_response_persist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """stock_indicators kept current from the stream of landed RSI responses."""
+    root = run_folder(spark, "rsi_response_persist")
+    jobs.persist_rsi_responses(spark, S.response_stream(spark, base_dir, glob="provider_responses*.parquet"), f"{root}/stock_indicators",
+                               f"{root}/checkpoint", f"{root}/quarantine", initial=tables.stock_indicators(spark, base_dir))
+    return jobs.read_indicators(spark, f"{root}/stock_indicators")
+
+
+def stream_window_analytics_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Windows of the quote's own time, closed after a fixed delay, with the
+    number of quotes that came too late."""
+    root = run_folder(spark, "event_windows")
+    event_windows.keep_event_windows(spark, S.landed_log_stream(spark, base_dir), root)
+    return event_windows.read_event_windows(spark, root)

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from tickwise import config as C
 from tickwise import schemas
 from tickwise.functions.time import arrival_order, utc_date
-from tickwise.operators import decode, upsert, windows
+from tickwise.operators import decode, ingest, upsert, windows
 from tickwise.plans.persist import collect_quotes
 from tickwise.sinks import partitioned
 from tickwise.sinks.store import VersionedTable, complete
@@ -42,8 +42,9 @@ RAW_COLUMNS = [f.name for f in schemas.STOCK_RAW_DATA.fields]
 ARRIVAL = ["arrival_ts", "src_partition", "src_offset"]
 
 
-def _run(query) -> dict:
-    """Wait for an available-now query and report its progress totals.  Spark
+def run_to_end(query) -> dict:
+    """Wait for an available-now query and report its progress totals, sums
+    of observed counts included, and how many rows of state are left.  Spark
     keeps the latest updates only, so they are gathered while it runs."""
     updates = {}
     running = True
@@ -55,14 +56,20 @@ def _run(query) -> dict:
     rows = sum(p.get("numInputRows", 0) for p in progress)
     if dropped:
         log.warning("%s rows dropped by the watermark", dropped)
-    return {"input_rows": rows, "rows_dropped_by_watermark": dropped, "batches": len(progress)}
+    totals = {"input_rows": rows, "rows_dropped_by_watermark": dropped, "batches": len(progress),
+              "state_rows": sum(op.get("numRowsTotal", 0) for op in query.lastProgress["stateOperators"]) if progress else 0}
+    for p in progress:
+        for observed in (p.get("observedMetrics") or {}).values():
+            for name, value in observed.asDict().items():
+                totals[name] = totals.get(name, 0) + (value or 0)
+    return totals
 
 
 def _batch_name(checkpoint: str, batch_id: int) -> str:
     return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}-{batch_id}"
 
 
-def _start(stream: DataFrame, apply, checkpoint: str, output_mode: str = "append", available_now: bool = True):
+def start(stream: DataFrame, apply, checkpoint: str, output_mode: str = "append", available_now: bool = True):
     writer = (stream.writeStream.foreachBatch(apply).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="200 milliseconds")
@@ -76,7 +83,7 @@ def quote_stream_source(stream: DataFrame, sink_folder: str, checkpoint: str) ->
     quotes = stream.filter(F.col("topic") == C.QUOTE_TOPIC).select("value", *ARRIVAL)
     query = (quotes.writeStream.format("parquet").option("path", sink_folder)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return _run(query)
+    return run_to_end(query)
 
 
 def _quarantine(rejects: DataFrame, folder: str, batch_id: int) -> None:
@@ -112,8 +119,8 @@ def persist_raw_quotes(spark: SparkSession, stream: DataFrame, table_root: str,
         finally:
             checked.unpersist()
 
-    query = _start(stream.filter(F.col("topic") == C.QUOTE_TOPIC), apply, checkpoint, available_now=available_now)
-    return _run(query) if wait else query
+    query = start(stream.filter(F.col("topic") == C.QUOTE_TOPIC), apply, checkpoint, available_now=available_now)
+    return run_to_end(query) if wait else query
 
 
 def persist_raw_quotes_by_date(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
@@ -138,8 +145,8 @@ def persist_raw_quotes_by_date(spark: SparkSession, stream: DataFrame, root: str
         finally:
             checked.unpersist()
 
-    query = _start(stream.filter(F.col("topic") == C.QUOTE_TOPIC), apply, checkpoint, available_now=available_now)
-    return _run(query) if wait else query
+    query = start(stream.filter(F.col("topic") == C.QUOTE_TOPIC), apply, checkpoint, available_now=available_now)
+    return run_to_end(query) if wait else query
 
 
 def read_raw_table(spark: SparkSession, table_root: str) -> DataFrame:
@@ -186,9 +193,9 @@ def persist_window_analytics(spark: SparkSession, stream: DataFrame, metrics_roo
         finally:
             batch.unpersist()
 
-    query = _start(window_stream(stream, watermark), apply, checkpoint, output_mode="update",
+    query = start(window_stream(stream, watermark), apply, checkpoint, output_mode="update",
                    available_now=available_now)
-    return _run(query) if wait else query
+    return run_to_end(query) if wait else query
 
 
 def fan_out(spark: SparkSession, stream: DataFrame, root: str, initial_raw: DataFrame | None = None,
@@ -201,7 +208,7 @@ def fan_out(spark: SparkSession, stream: DataFrame, root: str, initial_raw: Data
                                    f"{root}/window_checkpoint", initial_analytics=initial_analytics,
                                    available_now=available_now, wait=False)
     try:
-        return {"raw": _run(raw), "windows": _run(win)}
+        return {"raw": run_to_end(raw), "windows": run_to_end(win)}
     finally:  # if one fails, the other must not run on alone
         for query in (raw, win):
             query.stop()
@@ -242,30 +249,65 @@ def persist_indicators(spark: SparkSession, stream: DataFrame, table_root: str,
         finally:
             decoded.unpersist()
 
-    return _run(_start(stream.filter(F.col("topic") == C.INDICATOR_TOPIC), apply, checkpoint,
+    return run_to_end(start(stream.filter(F.col("topic") == C.INDICATOR_TOPIC), apply, checkpoint,
                        available_now=available_now))
 
 
-def _ordered_indicator_upsert(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """Indicator upsert that takes a value only from a later-arriving message."""
+def _ordered_indicator_upsert(current: DataFrame, updates: DataFrame, position: tuple = tuple(ARRIVAL)) -> DataFrame:
+    """Indicator upsert that takes a value only from a later ``position``."""
     top = current.agg(F.max("id")).first()[0]
     cond = [F.col(f"old.{k}") == F.col(f"new.{k}") for k in C.INDICATOR_KEY]
     joined = current.withColumn("_p", F.lit(True)).alias("old").join(
         updates.withColumn("_p", F.lit(True)).alias("new"), cond, "full_outer")
     has_old, has_new = F.col("old._p").isNotNull(), F.col("new._p").isNotNull()
     newer = has_new & (~has_old | F.col("old.arrival_ts").isNull()
-                       | (F.struct("new.arrival_ts", "new.src_partition", "new.src_offset")
-                          >= F.struct("old.arrival_ts", "old.src_partition", "old.src_offset")))
+                       | (F.struct(*[f"new.{c}" for c in position]) >= F.struct(*[f"old.{c}" for c in position])))
     merged = joined.select(
         *[F.coalesce(f"new.{k}", f"old.{k}").alias(k) for k in C.INDICATOR_KEY],
         F.col("old.id").alias("id"), has_old.alias("_existed"),
         F.when(newer, F.col("new.value")).otherwise(F.col("old.value")).cast("decimal(10,4)").alias("value"),
         F.when(has_old, F.col("old.created_at")).otherwise(F.current_timestamp()).alias("created_at"),
-        *[F.when(newer, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in ARRIVAL])
+        *[F.when(newer, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in position])
     new_id = F.lit((top or 0) + 1) + F.monotonically_increasing_id()
     return (merged.sortWithinPartitions(*C.INDICATOR_KEY)
             .select(F.when(F.col("_existed"), F.col("id")).otherwise(new_id).alias("id"),
-                    *C.INDICATOR_KEY, "value", "created_at", *ARRIVAL))
+                    *C.INDICATOR_KEY, "value", "created_at", *position))
+
+
+LANDING = (*ARRIVAL, "response_id")
+
+
+def persist_rsi_responses(spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str,
+                          quarantine_root: str, initial: DataFrame | None = None, available_now: bool = True,
+                          wait: bool = True):
+    """Keep stock_indicators current straight from landed RSI responses: each
+    response's first series entry, rounded from its digits as written.
+
+    A value is replaced only by that of a response landed later.  Copies of a
+    response are identical and land at one place, so they change nothing,
+    whichever batch brings them.  Failed responses go to the quarantine with
+    the provider's note as reason."""
+    table = VersionedTable(spark, table_root)
+    seed = initial if initial is not None else spark.createDataFrame([], schemas.STOCK_INDICATORS)
+    places = {"arrival_ts": "timestamp", "src_partition": "int", "src_offset": "bigint", "response_id": "bigint"}
+    table.create_if_absent(seed.select(*INDICATOR_COLUMNS, *[F.lit(None).cast(places[c]).alias(c) for c in LANDING]))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        entries = ingest.first_rsi_entry(ingest.triage(ingest.one_landing(batch))).persist()
+        try:
+            entries.filter(F.col("status") != "ok").select("response_id", "request_symbol", *ARRIVAL, "body", "reason") \
+                .write.mode("overwrite").parquet(f"{quarantine_root}/batch_id={batch_id}")
+            last = F.max_by(F.struct("value", *LANDING), F.struct(*LANDING))
+            updates = (ingest.storable_rsi(entries.filter((F.col("status") == "ok") & F.col("rsi").isNotNull()), "day", "rsi_rounded")
+                       .groupBy(*C.INDICATOR_KEY).agg(last.alias("u")).select(*C.INDICATOR_KEY, "u.*"))
+            name = _batch_name(checkpoint, batch_id)
+            version = table.version_for(name)
+            table.write_batch(_ordered_indicator_upsert(table.read(before=version), updates, LANDING), version, name)
+        finally:
+            entries.unpersist()
+
+    query = start(stream.filter(F.col("kind") == "rsi"), apply, checkpoint, available_now=available_now)
+    return run_to_end(query) if wait else query
 
 
 def read_indicators(spark: SparkSession, table_root: str) -> DataFrame:
@@ -350,9 +392,9 @@ def persist_window_analytics_by_date(spark: SparkSession, stream: DataFrame, roo
         finally:
             rows.unpersist()
 
-    query = _start(window_stream(stream, watermark), apply, checkpoint, output_mode="update",
+    query = start(window_stream(stream, watermark), apply, checkpoint, output_mode="update",
                    available_now=available_now)
-    return _run(query) if wait else query
+    return run_to_end(query) if wait else query
 
 
 def read_window_metrics_by_date(spark: SparkSession, root: str) -> DataFrame:
@@ -382,5 +424,5 @@ def collect_quotes_stream(spark: SparkSession, responses: DataFrame, folder: str
     def apply(batch: DataFrame, batch_id: int) -> None:
         collect_quotes(batch, f"{folder}/batch_id={batch_id}")
 
-    query = _start(unique, apply, checkpoint, available_now=available_now)
-    return _run(query) if wait else query
+    query = start(unique, apply, checkpoint, available_now=available_now)
+    return run_to_end(query) if wait else query
