@@ -32,6 +32,15 @@ def first_label() -> Column:
     return F.min_by("timestamp", arrival_order())
 
 
+def partial_results() -> list[Column]:
+    """Aggregates of some of a window's quotes that can be merged with those
+    of the others: ``quotes``, the ``first`` arrival with its timestamp text,
+    and the sums of ``close`` and ``volume``."""
+    first = F.struct("arrival_ts", "src_partition", "src_offset", "timestamp")
+    return [F.count(F.lit(1)).alias("quotes"), F.min(first).alias("first"), F.sum("close").alias("close"),
+            F.sum(F.col("volume").cast("decimal(20,0)")).cast("decimal(38,0)").alias("volume")]
+
+
 def window_metrics(quotes: DataFrame, time_col: str = "arrival_ts", duration: str = C.WINDOW_DURATION,
                    size_label: str = C.WINDOW_SIZE_LABEL) -> DataFrame:
     """One row per (symbol, window_start) having quotes: first-arrival label,

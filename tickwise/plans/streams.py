@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.session import run_folder
 from tickwise.sources import stream as S
 from tickwise.sources import tables
-from tickwise.streaming import event_windows, jobs
+from tickwise.streaming import event_windows, fanout, jobs
 
 
 def quote_stream_source(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,3 +83,12 @@ def stream_window_analytics_watermarked(spark: SparkSession, base_dir: str) -> D
     root = run_folder(spark, "event_windows")
     event_windows.keep_event_windows(spark, S.landed_log_stream(spark, base_dir), root)
     return event_windows.read_event_windows(spark, root)
+
+
+def stream_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each window brought to the raw table and to the window results,
+    both fed from one reading of the quote stream."""
+    root = run_folder(spark, "fanout")
+    fanout.fan_out_once(spark, S.landed_log_stream(spark, base_dir), root, initial_raw=tables.stock_raw_data(spark, base_dir),
+                        initial_analytics=tables.stock_analytics(spark, base_dir))
+    return fanout.window_effects(spark, root)

@@ -42,7 +42,11 @@ def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topics, option
 
 def landed_log_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
                       spread_to: int | None = None) -> DataFrame:
-    """The ``topic_log`` table of a folder of landed tables, as a stream."""
+    """The ``topic_log`` table of a folder of landed tables, as a stream.  Like
+    batch reads, it is spread over the shuffle partitions if the session sets
+    ``spark.tickwise.spreadScans``."""
+    if spread_to is None and spark.conf.get("spark.tickwise.spreadScans", "false") == "true":
+        spread_to = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return file_log_stream(spark, base_dir, glob="topic_log*.parquet", max_files_per_trigger=max_files_per_trigger,
                            spread_to=spread_to)
 

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise import config as C
-from tickwise.functions.time import arrival_order, parse_instant
-from tickwise.operators import decode
+from tickwise.functions.time import parse_instant
+from tickwise.operators import decode, windows
 from tickwise.streaming.jobs import run_to_end, start
 
 CLOSING_DELAY = "10 minutes"
@@ -37,12 +37,9 @@ def with_lateness(quotes: DataFrame, delay: str = CLOSING_DELAY, duration: str =
 
 
 def partial_windows(quotes: DataFrame, duration: str = C.WINDOW_DURATION) -> DataFrame:
-    """Results that can be added up, per window and stretch of arrival."""
-    first = F.struct(*[arrival_order()[c].alias(c) for c in ("arrival_ts", "src_partition", "src_offset")], "timestamp")
-    parts = quotes.groupBy("symbol", "window_start", "late", F.window("arrival_ts", duration).alias("slot")).agg(
-        F.count(F.lit(1)).alias("quotes"), F.min(first).alias("first"), F.sum("close").alias("close"),
-        F.sum(F.col("volume").cast("decimal(20,0)")).cast("decimal(38,0)").alias("volume"))
-    return parts.withColumn("slot", F.col("slot.start"))
+    """Partial results per window and stretch of arrival."""
+    slots = quotes.groupBy("symbol", "window_start", "late", F.window("arrival_ts", duration).alias("slot"))
+    return slots.agg(*windows.partial_results()).withColumn("slot", F.col("slot.start"))
 
 
 def merged_windows(parts: DataFrame, size_label: str = C.WINDOW_SIZE_LABEL) -> DataFrame:

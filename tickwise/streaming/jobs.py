@@ -93,29 +93,38 @@ def _quarantine(rejects: DataFrame, folder: str, batch_id: int) -> None:
         .write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def persist_raw_quotes(spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str,
-                       quarantine_root: str, initial: DataFrame | None = None, available_now: bool = True,
-                       wait: bool = True):
-    """Keep the raw quote table current from the quote topic.  Returns the
-    progress totals, or the running query when ``wait`` is false."""
+def raw_quote_writer(spark: SparkSession, table_root: str, checkpoint: str, quarantine_root: str, initial: DataFrame | None = None):
+    """A function that upserts one micro-batch of decoded and checked quotes
+    into the raw table (created here if absent) and sets the others aside."""
     table = VersionedTable(spark, table_root)
     seed = initial if initial is not None else spark.createDataFrame([], schemas.STOCK_RAW_DATA)
     table.create_if_absent(seed.select(*RAW_COLUMNS, F.lit(None).cast("timestamp").alias("arrival_ts"),
                                        F.lit(None).cast("int").alias("src_partition"),
                                        F.lit(None).cast("bigint").alias("src_offset")))
 
+    def write(checked: DataFrame, batch_id: int) -> None:
+        rejected = checked.withColumn("reason", F.coalesce(
+            F.col("reason"), F.concat(F.lit("constraint: "), F.array_join("violations", ","))))
+        _quarantine(rejected.filter(~(F.col("accepted") & F.col("valid"))), quarantine_root, batch_id)
+        updates = upsert.raw_rows(checked.filter(F.col("accepted") & F.col("valid")))
+        name = _batch_name(checkpoint, batch_id)
+        version = table.version_for(name)
+        table.write_batch(upsert.raw_quote_upsert_ordered(table.read(before=version), updates), version, name)
+
+    return write
+
+
+def persist_raw_quotes(spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str,
+                       quarantine_root: str, initial: DataFrame | None = None, available_now: bool = True,
+                       wait: bool = True):
+    """Keep the raw quote table current from the quote topic.  Returns the
+    progress totals, or the running query when ``wait`` is false."""
+    write = raw_quote_writer(spark, table_root, checkpoint, quarantine_root, initial)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         checked = decode.with_constraints(decode.decode_quotes(batch)).persist()
         try:
-            rejected = checked.withColumn("reason", F.coalesce(
-                F.col("reason"), F.concat(F.lit("constraint: "), F.array_join("violations", ","))))
-            _quarantine(rejected.filter(~(F.col("accepted") & F.col("valid"))), quarantine_root, batch_id)
-            updates = checked.filter(F.col("accepted") & F.col("valid")).select(
-                "symbol", "timestamp", F.col("open").alias("open_price"), F.col("high").alias("high_price"),
-                F.col("low").alias("low_price"), F.col("close").alias("close_price"), "volume", "data_type", *ARRIVAL)
-            name = _batch_name(checkpoint, batch_id)
-            version = table.version_for(name)
-            table.write_batch(upsert.raw_quote_upsert_ordered(table.read(before=version), updates), version, name)
+            write(checked, batch_id)
         finally:
             checked.unpersist()
 
@@ -166,21 +175,16 @@ def window_stream(stream: DataFrame, watermark: str | None = None) -> DataFrame:
                     F.lit(C.WINDOW_SIZE_LABEL).alias("window_size"), "timestamp", "avg_price", "total_volume"))
 
 
-def persist_window_analytics(spark: SparkSession, stream: DataFrame, metrics_root: str, analytics_root: str,
-                             checkpoint: str, initial_analytics: DataFrame | None = None,
-                             watermark: str | None = None, available_now: bool = True, wait: bool = True):
-    """Keep window_metrics (every window, by start) and stock_analytics (one
-    row per label, latest window wins, both metrics written together) current.
-    Without ``watermark`` no quote is ever dropped and window state is kept
-    for the life of the query; with one, state is bounded and the rows it
-    drops are reported."""
+def window_writer(spark: SparkSession, metrics_root: str, analytics_root: str, checkpoint: str, initial: DataFrame | None = None):
+    """A function that upserts one micro-batch's window results, each with its
+    full current values, into window_metrics and stock_analytics."""
     metrics = VersionedTable(spark, metrics_root)
     analytics = VersionedTable(spark, analytics_root)
     metrics.create_if_absent(spark.createDataFrame([], schemas.WINDOW_METRICS))
-    seed = initial_analytics if initial_analytics is not None else spark.createDataFrame([], schemas.STOCK_ANALYTICS)
+    seed = initial if initial is not None else spark.createDataFrame([], schemas.STOCK_ANALYTICS)
     analytics.create_if_absent(seed.select(*[f.name for f in schemas.STOCK_ANALYTICS.fields]))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if batch.isEmpty():
@@ -193,8 +197,19 @@ def persist_window_analytics(spark: SparkSession, stream: DataFrame, metrics_roo
         finally:
             batch.unpersist()
 
-    query = start(window_stream(stream, watermark), apply, checkpoint, output_mode="update",
-                   available_now=available_now)
+    return write
+
+
+def persist_window_analytics(spark: SparkSession, stream: DataFrame, metrics_root: str, analytics_root: str,
+                             checkpoint: str, initial_analytics: DataFrame | None = None,
+                             watermark: str | None = None, available_now: bool = True, wait: bool = True):
+    """Keep window_metrics (every window, by start) and stock_analytics (one
+    row per label, latest window wins, both metrics written together) current.
+    Without ``watermark`` no quote is ever dropped and window state is kept
+    for the life of the query; with one, state is bounded and the rows it
+    drops are reported."""
+    write = window_writer(spark, metrics_root, analytics_root, checkpoint, initial_analytics)
+    query = start(window_stream(stream, watermark), write, checkpoint, output_mode="update", available_now=available_now)
     return run_to_end(query) if wait else query
 
 
