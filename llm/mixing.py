@@ -12,11 +12,15 @@ number of domains, and each gradient step is one aggregate over the cells.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from llm.tables import corpus_table, documents, text_of, written
 
+log = logging.getLogger(__name__)
+
 SPACE = r"[\x20\x09-\x0D]+"
 FEATURES = 4096  # words are hashed into this many features
 TRAINING_ROWS = 5000  # labelled documents that the classifier learns from
@@ -64,7 +68,9 @@ def memberships(docs: DataFrame, model: DataFrame, prior: list[float]) -> DataFr
     top = F.greatest(*[F.col(f"s{k}") for k in range(len(prior))])
     sums = sums.select("doc_id", "n_words", *[F.exp(F.col(f"s{k}") - top).alias(f"e{k}") for k in range(len(prior))])
     total = sum((F.col(f"e{k}") for k in range(len(prior))), F.lit(0.0))
-    return sums.select("doc_id", "n_words", F.array(*[F.round(GRID * F.col(f"e{k}") / total).cast("int") for k in range(len(prior))]).alias("cell"))
+    # The likeliest domain (e = 1) keeps a step even among very many.
+    steps = [F.greatest(F.round(GRID * F.col(f"e{k}") / total), (F.col(f"e{k}") == 1).cast("double")).cast("int") for k in range(len(prior))]
+    return sums.select("doc_id", "n_words", F.array(*steps).alias("cell"))
 
 
 def rate(errors: list[list[float]], least: Column) -> Column:
@@ -107,6 +113,8 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
         if errors and max(abs(a - b) for a, b in zip(error, errors[-1])) < TOLERANCE or max(map(abs, error)) < TOLERANCE:
             break
         errors.append(error)
+    else:
+        log.warning("after %s steps the domains still miss their targets by these shares: %s", STEPS, dict(zip(domains, error)))
     rated = cells.select("cell", "share", rate(errors, F.col("least")).alias("rate"))
     membership = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("share"))
     return members.join(F.broadcast(rated), "cell").select("doc_id", "n_words", membership.alias("membership"), "rate")

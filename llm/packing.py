@@ -181,7 +181,7 @@ def packed(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = -(-size // group_bytes) or 1
     pieces = tokenized(docs, tokenizer_path, capacity).withColumn(
-        "bucket", F.pmod(F.xxhash64("doc_id", "piece", "tokens"), F.lit(groups)))
+        "bucket", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))  # spreads repeated rows, too
 
     def place(table: pa.Table) -> pa.Table:
         sequence, offset = pack(table["length"].to_numpy(), capacity)

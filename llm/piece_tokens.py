@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from llm.stores import Store, kept
 from llm.tables import documents, text_of
+from llm.token_counts import small
 from llm.tokens import tokenizer_file
 
 SPACE = "▁"  # stands for a space in pieces
@@ -110,7 +111,7 @@ def encoded(docs: DataFrame, model_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = kept(f"pieces {model_path}", lambda: PieceIds(model_path))
-        for batch in batches:
+        for batch in small(batches):
             ids = [pieces.ids(text.as_py()) for text in batch["text"]]
             ends = np.cumsum([0, *map(len, ids)]) // 4
             values = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
@@ -128,7 +129,7 @@ def decoded(rows: DataFrame, model_path: str) -> DataFrame:
         from sentencepiece import SentencePieceProcessor
 
         library = SentencePieceProcessor(model_file=model_path)
-        for batch in batches:
+        for batch in small(batches):
             ids = batch["ids"].flatten().to_numpy(zero_copy_only=False)
             texts = [library.decode(part.tolist()) for part in np.split(ids, np.cumsum(batch["size"])[:-1])] if batch.num_rows else []
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
