@@ -1,9 +1,8 @@
 """License notices found by an exact set-similarity join with templates.
 
 A text block holds a notice when at least ``THRESHOLD`` of the template's
-distinct words occur in it.  Blocks are the lines and, for notices wrapped over
-several lines, all runs of as many words as the template has that go on past a
-line's end.  The join is exact and reads few blocks closely: template words are ordered by their frequency in the whole
+distinct words occur in it.  Blocks are all runs of as many words as the template
+has, within a line or, for wrapped notices, past line ends, and shorter lines.  The join is exact and reads few blocks closely: template words are ordered by their frequency in the whole
 corpus, and a block can only reach the threshold if it has one of the
 template's rarest words (prefix filter), enough distinct words (length
 filter) and enough template words left from the first common one on
@@ -110,7 +109,15 @@ def notices(lowered: Column, templates: dict[str, str], frequency: dict[str, int
                       F.size(F.array_intersect(block, strings(ranked)))).otherwise(F.lit(0))
 
     def in_line(line: Column) -> Column:
-        return F.array(*[common(line, ranked, need, prefix) for _, ranked, need, prefix, _ in plans])
+        """The most words of each template in one run of the line.  Only runs
+        that start with a word of the template need a look."""
+        def most(ranked, need, prefix, length) -> Column:
+            whole = common(line["block"], ranked, need, prefix)
+            starts = F.array_compact(F.transform(line["words"], lambda w, k: F.when(w.isin(ranked), k + 1)))
+            runs = F.transform(starts, lambda at: common(reduced(F.slice(line["words"], at, F.lit(length))), ranked, need, prefix))
+            return F.when((whole < need) | (F.size(line["words"]) <= length), whole).otherwise(F.array_max(runs))
+
+        return F.array(*[most(ranked, need, prefix, length) for _, ranked, need, prefix, length in plans])
 
     def around_end(lines: Column, k: Column) -> Column:
         """The last words of line k and the first ones after it."""
@@ -139,8 +146,9 @@ def notices(lowered: Column, templates: dict[str, str], frequency: dict[str, int
 
     def found(lines: Column) -> Column:
         ends = F.transform(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), lambda _, k: around_end(lines, k))
+        blocks = F.transform(lines, lambda words: F.struct(words.alias("words"), reduced(words).alias("block")))
         return F.transform(F.concat(
-            F.transform(F.filter(F.transform(lines, reduced), possible), in_line),
+            F.transform(F.filter(blocks, lambda line: possible(line["block"])), in_line),
             F.transform(F.filter(ends, lambda end: possible(end["block"])), wrapped)), met)
 
     lines = F.transform(F.split(lowered, "\n"), lambda line: F.array_remove(F.split(line, SEPARATORS), ""))

@@ -3,8 +3,9 @@
 Strict patterns find e-mail addresses, IP addresses, card and phone numbers;
 those spans always count.  Looser patterns propose more spans, and three
 labelers vote on every span, or abstain: its shape (regular expression), a
-gazetteer of name and number parts, and the words before it.  Expectation
-maximisation estimates from the votes alone how reliable each labeler is.  Its
+gazetteer of domain endings and country codes, and the words before it.
+Expectation maximisation estimates how reliable each labeler is; the strict
+spans are known to be true, and a labeler that abstains says nothing.  The
 posteriors train a logistic classifier on votes and form, which decides about
 the proposed spans.
 
@@ -40,10 +41,18 @@ SPELLED_EMAIL = re.compile(
 
 FOR_WORDS = frozenset("call card contact email fax ip mail mobile phone reach tel telephone visa write".split())
 AGAINST_WORDS = frozenset("chapter figure invoice isbn issn no order page part row section serial table version".split())
-KNOWN_DOMAINS = frozenset("com de edu es eu fr gov info io net org uk".split())
-KNOWN_PREFIXES = frozenset("1 33 34 39 44 49 61 81 86 91".split())
+# Generic endings of domains; every ending of two letters is a country's.
+KNOWN_DOMAINS = frozenset("app biz cloud com coop dev edu example gov info int jobs mil mobi museum name net online org pro shop site store tech xyz".split())
+# Country calling codes of one and two digits.
+KNOWN_PREFIXES = frozenset(
+    "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 "
+    "81 82 84 86 90 91 92 93 94 95 98".split())
 CODES = 3 ** 3 * 4 * 4
 THRESHOLD = 0.9
+# Before any data, a labeler is taken to be right in four of five votes, as if
+# seen in so many.
+PRIOR_VOTES = 5.0
+PRIOR_RIGHT = 0.8
 
 
 def luhn(digits: str) -> bool:
@@ -84,7 +93,8 @@ def code(text: str, start: int, kind: int, end: int) -> int:
     before = re.findall(r"[a-z]+", text[max(0, start - 40):start].lower())[-4:]
     context = 2 if FOR_WORDS.intersection(before) else 0 if AGAINST_WORDS.intersection(before) else 1
     if kind == 0:
-        known = 2 if span.rpartition(".")[2].lower().strip(" )]") in KNOWN_DOMAINS else 1
+        ending = re.findall(r"[a-z0-9-]+", span.lower())[-1]
+        known = 2 if ending in KNOWN_DOMAINS or re.fullmatch("[a-z]{2}", ending) else 0
         shape = 2 if "@" in span else 1
     else:
         digits = re.findall(r"[0-9]+", span)
@@ -119,21 +129,20 @@ def votes(codes: np.ndarray) -> np.ndarray:
     return np.stack([codes // 144, codes // 48 % 3, codes // 16 % 3], axis=1)
 
 
-def reliabilities(codes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+def reliabilities(codes: np.ndarray, counts: np.ndarray, base: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
     """Expectation maximisation over vote counts: each code's posterior of
-    being personal data, and P(vote | truth) per labeler."""
+    being personal data (1 where ``base``), and P(votes for | truth) per labeler."""
     seen = votes(codes)
-    posterior = np.clip(0.5 + (seen - 1).sum(axis=1) / 6, 0.05, 0.95)
-    table = np.empty((2, 3, 3))
+    posterior = np.where(base, 1.0, np.clip(0.5 + (seen - 1).sum(axis=1) / 6, 0.05, 0.95))
+    table = np.empty((2, 3))
     for _ in range(rounds):
         truth = np.stack([1 - posterior, posterior]) * counts
-        for labeler in range(3):
-            for vote in range(3):
-                table[:, labeler, vote] = truth[:, seen[:, labeler] == vote].sum(axis=1) + 0.5
-        table /= table.sum(axis=2, keepdims=True)
-        prior = (truth.sum(axis=1) + 1) / (counts.sum() + 2)
-        score = np.log(prior)[:, None] + sum(np.log(table[:, k, seen[:, k]]) for k in range(3))
-        posterior = 1 / (1 + np.exp(np.clip(score[0] - score[1], -500, 500)))
+        yes, no = truth @ (seen == 2), truth @ (seen == 0)
+        table = (yes + PRIOR_VOTES * np.array([[1 - PRIOR_RIGHT], [PRIOR_RIGHT]])) / (yes + no + PRIOR_VOTES)
+        share = (truth[1, ~base].sum() + 1) / (counts[~base].sum() + 2)
+        gain = (seen == 2) @ np.log(table[1] / table[0]) + (seen == 0) @ np.log((1 - table[1]) / (1 - table[0]))
+        score = np.log(share / (1 - share)) + gain
+        posterior = np.where(base, 1.0, 1 / (1 + np.exp(-np.clip(score, -500, 500))))
     return posterior, table
 
 
@@ -142,17 +151,21 @@ def features(codes: np.ndarray) -> np.ndarray:
     return np.hstack([*one_hot, (codes // 4 % 4)[:, None] == np.arange(4), (codes % 4)[:, None] == np.arange(4)]).astype(float)
 
 
-def accepted_codes(codes: np.ndarray, counts: np.ndarray, threshold: float = THRESHOLD) -> list[int]:
-    """Codes that the classifier trained on the posteriors accepts.  At least
-    one labeler must vote for a span."""
-    if not len(codes):
+def accepted_codes(codes: np.ndarray, counts: np.ndarray, base: np.ndarray, threshold: float = THRESHOLD) -> list[int]:
+    """Codes of proposed spans that the classifier trained on the posteriors
+    accepts.  More labelers must vote for such a span than against it.
+
+    Strict and proposed spans weigh the same in training, however many there
+    are of each."""
+    if base.all():
         return []
-    target, _ = reliabilities(codes, counts)
-    x, weight = features(codes), counts / counts.sum()
+    target, _ = reliabilities(codes, counts, base)
+    weight = np.where(base, counts / max(counts[base].sum(), 1), counts / counts[~base].sum())
+    x, weight = features(codes), weight / weight.sum()
     w = np.zeros(x.shape[1])
-    for _ in range(2000):
+    for _ in range(5000):
         w -= 2.0 * (x.T @ (weight * (1 / (1 + np.exp(-x @ w)) - target)) + 1e-4 * w)
-    sure = (1 / (1 + np.exp(-x @ w)) >= threshold) & (votes(codes) == 2).any(axis=1)
+    sure = ~base & (1 / (1 + np.exp(-x @ w)) >= threshold) & ((votes(codes) - 1).sum(axis=1) > 0)
     return codes[sure].tolist()
 
 
@@ -160,8 +173,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: its spans in order, ``base`` for those of
     the strict patterns.  Null text counts as empty."""
     found = written(candidates(docs), "personal_data")
-    counted = found.select(F.explode("spans.code").alias("code")).groupBy("code").count().orderBy("code").collect()
-    accepted = accepted_codes(np.array([r["code"] for r in counted], dtype=int), np.array([r["count"] for r in counted], dtype=float))
+    counted = (found.select(F.explode("spans").alias("s")).groupBy("s.code", "s.base").count()
+               .orderBy("code", "base").collect())
+    accepted = accepted_codes(*[np.array([r[c] for r in counted], dtype=t) for c, t in (("code", int), ("count", float), ("base", bool))])
     chosen = F.array(*map(F.lit, accepted)).cast("array<int>")
     return found.withColumn("spans", F.array_sort(F.filter("spans", lambda x: x["base"] | F.array_contains(chosen, x["code"]))))
 

@@ -48,28 +48,47 @@ MORE_RULES = (
     Rule("forge", r"gh[opsu]_[A-Za-z0-9]{36,}"),
 )
 RULES = BASE_RULES + MORE_RULES
+STRETCH = 64
 SCANNED = "array<string>"
 FINDINGS = "array<struct<start:int,rule_no:int,rule:string,end:int>>"
 
 
 def matches(text: Column, rule: Rule, number: int) -> Column:
-    """The rule's findings in ``text``, in order."""
+    """The rule's findings in ``text``, in order.
+
+    The pieces are added up in stretches of ``STRETCH``, since a growing array
+    is copied at every step."""
     pattern = F.lit(rule.pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     sizes = F.arrays_zip(
         F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"), F.transform(found, F.length).alias("hit"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("part"))
-    none = F.lit(None).cast(FINDINGS)
-    empty = F.coalesce(none, F.array().cast(FINDINGS))
-    located = F.aggregate(
-        sizes, F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda acc, x: F.struct(
-            (acc["at"] + x["gap"] + F.coalesce(x["hit"], F.lit(0))).alias("at"),
-            F.when(x["part"] >= rule.least, F.concat(acc["spans"], F.array(F.struct(
-                (acc["at"] + x["gap"]).alias("start"), F.lit(number).alias("rule_no"), F.lit(rule.name).alias("rule"),
-                (acc["at"] + x["gap"] + x["hit"]).alias("end"))))).otherwise(acc["spans"]).alias("spans")),
-        lambda acc: acc["spans"])
-    return F.when(text.rlike(rule.pattern), located).otherwise(empty)
+    empty = F.coalesce(F.lit(None).cast(FINDINGS), F.array().cast(FINDINGS))
+    after = lambda at, x: at + x["gap"] + F.coalesce(x["hit"], F.lit(0))
+
+    def stretches(pieces: Column) -> Column:
+        cut = F.transform(F.sequence(F.lit(1), F.size(pieces), F.lit(STRETCH)), lambda k: F.slice(pieces, k, F.lit(STRETCH)))
+        return F.transform(cut, lambda xs: F.struct(xs.alias("pieces"), F.aggregate(xs, F.lit(0), after).alias("length")))
+
+    def starts(cut: Column) -> Column:
+        none = F.coalesce(F.lit(None).cast("array<int>"), F.array().cast("array<int>"))
+        return F.aggregate(cut, F.struct(F.lit(0).alias("at"), none.alias("all")), lambda acc, x: F.struct(
+            (acc["at"] + x["length"]).alias("at"), F.concat(acc["all"], F.array(acc["at"])).alias("all")), lambda acc: acc["all"])
+
+    def located(at: Column, pieces: Column) -> Column:
+        return F.aggregate(
+            pieces, F.struct(at.alias("at"), empty.alias("spans")),
+            lambda acc, x: F.struct(
+                after(acc["at"], x).alias("at"),
+                F.when(x["part"] >= rule.least, F.concat(acc["spans"], F.array(F.struct(
+                    (acc["at"] + x["gap"]).alias("start"), F.lit(number).alias("rule_no"), F.lit(rule.name).alias("rule"),
+                    after(acc["at"], x).alias("end"))))).otherwise(acc["spans"]).alias("spans")),
+            lambda acc: acc["spans"])
+
+    # One-element arrays name a value, so that it is computed once.
+    named = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))
+    spans = named(named(sizes, stretches), lambda cut: F.flatten(F.zip_with(starts(cut), cut, lambda at, x: located(at, x["pieces"]))))
+    return F.when(text.rlike(rule.pattern), spans).otherwise(empty)
 
 
 def versions(docs: DataFrame) -> DataFrame:
