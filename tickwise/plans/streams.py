@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.session import run_folder
 from tickwise.sources import stream as S
 from tickwise.sources import tables
-from tickwise.streaming import event_windows, fanout, jobs
+from tickwise.streaming import event_windows, fanout, jobs, zone_alerts
 
 
 def quote_stream_source(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,3 +92,11 @@ def stream_fanout(spark: SparkSession, base_dir: str) -> DataFrame:
     fanout.fan_out_once(spark, S.landed_log_stream(spark, base_dir), root, initial_raw=tables.stock_raw_data(spark, base_dir),
                         initial_analytics=tables.stock_analytics(spark, base_dir))
     return fanout.window_effects(spark, root)
+
+
+def rsi_zone_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert each time a symbol's RSI becomes overbought or oversold or
+    returns to normal, raised from the indicator stream."""
+    root = run_folder(spark, "zone_alerts")
+    zone_alerts.raise_zone_alerts(spark, S.landed_log_stream(spark, base_dir), root)
+    return zone_alerts.read_alerts(spark, root)
