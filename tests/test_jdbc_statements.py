@@ -33,6 +33,7 @@ def test_relational_tables_have_the_result_columns(ddl, schema):
 
 def test_standard_merge_statement():
     sql = merge_statement("jdbc:derby:memory:q", "RAW", "STAGE")
-    assert sql.startswith("MERGE INTO RAW t USING STAGE s ON t.symbol = s.symbol AND t.timestamp = s.timestamp")
+    assert sql.startswith("MERGE INTO RAW t USING (SELECT DISTINCT symbol, timestamp, ")
+    assert "FROM STAGE) s ON t.symbol = s.symbol AND t.timestamp = s.timestamp" in sql
     assert "WHEN MATCHED THEN UPDATE SET open_price = s.open_price" in sql
     assert "WHEN NOT MATCHED THEN INSERT" in sql
