@@ -45,6 +45,9 @@ CASES = [
     ("daily_ohlcv_bars", A.daily_ohlcv_bars, R.DAILY_OHLCV_BARS, ["symbol", "day"]),
     ("feed_breadth_approx", A.feed_breadth_approx, R.FEED_BREADTH, ["window_start"]),
     ("indicator_gap_report", A.indicator_gap_report, R.INDICATOR_GAP_REPORT, ["symbol", "day"]),
+    ("relative_volume", A.relative_volume, R.RELATIVE_VOLUME, ["symbol", "window_start"]),
+    ("return_correlation", A.return_correlation, R.RETURN_CORRELATION, ["symbol_a", "symbol_b"]),
+    ("raw_quote_instant_merge", W.raw_quote_instant_merge, R.RAW_QUOTE_INSTANT_MERGE, ["symbol", "quote_ts"]),
 ]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.numeric import fits_int32, wrap_int32
-from tickwise.operators import bars, decode, history, indicators, latest, windows
+from tickwise.operators import bars, decode, history, indicators, latest, market, windows
 from tickwise.sources import tables
 
 
@@ -156,3 +156,13 @@ def window_rsi_asof(spark: SparkSession, base_dir: str) -> DataFrame:
 def raw_quote_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every version of each raw quote and when it was current."""
     return history.raw_quote_history(quotes(spark, base_dir))
+
+
+def relative_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each window's volume against what is usual for the symbol at that time of day."""
+    return market.relative_volume(event_time_window_summary(spark, base_dir))
+
+
+def return_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of daily returns for every pair of symbols."""
+    return market.return_correlation(daily_close(spark, base_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tickwise import config as C
 from tickwise import schemas
 from tickwise.functions.time import parse_instant, utc_date
-from tickwise.operators import decode, indicators, ingest, upsert, windows
+from tickwise.operators import decode, indicators, ingest, instants, upsert, windows
 from tickwise.plans.analytics import quotes
 from tickwise.session import checkpoint_root, run_folder
 from tickwise.sinks import partitioned, topic
@@ -245,3 +245,18 @@ def raw_quote_date_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     partitioned.create_if_absent(spark, table, tables.stock_raw_data(spark, base_dir))
     partitioned.upsert(spark, table, raw_updates(spark, base_dir), f"{root}/staging")
     return partitioned.read(spark, table).select(*[f.name for f in PARTITIONED_RAW.fields])
+
+
+def raw_quote_instant_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The upserted raw table moved to one row per symbol and instant.  Rows
+    whose timestamp does not parse go to ``undated``, a table of their own
+    beside the result."""
+    root = run_folder(spark, "stock_raw_data_by_instant")
+    stored = tables.stock_raw_data(spark, base_dir).select(
+        "*", F.lit(None).cast("timestamp").alias("arrival_ts"), F.lit(None).cast("int").alias("src_partition"),
+        F.lit(None).cast("bigint").alias("src_offset"))
+    merged = instants.with_instants(upsert.raw_quote_upsert_ordered(stored, raw_updates(spark, base_dir)))
+    staged = spark.read.schema(merged.schema).parquet(VersionedTable(spark, f"{root}/staging").write(merged))
+    VersionedTable(spark, f"{root}/undated").write(staged.where("quote_ts is null").select(*schemas.STOCK_RAW_DATA.names))
+    result = instants.merge_instants(staged)
+    return spark.read.schema(result.schema).parquet(VersionedTable(spark, f"{root}/quotes").write(result))

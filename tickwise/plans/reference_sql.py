@@ -417,3 +417,42 @@ FROM rsi r
 WHERE NOT EXISTS (SELECT 1 FROM stock_indicators s WHERE s.indicator_type = 'RSI' AND s.symbol = r.symbol
                   AND s."timestamp" = strftime(r.day, '%Y-%m-%d'))
 """
+
+# Each window of the quote's own time against the mean volume at that time of day on earlier dates.
+RELATIVE_VOLUME = "WITH " + VALID_QUOTES + TIMED + r""",
+sums AS (
+  SELECT symbol, time_bucket(INTERVAL 10 MINUTE, instant, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+         TRY_CAST(sum(volume) AS BIGINT) AS total_volume
+  FROM timed GROUP BY 1, 2),
+usual AS (
+  SELECT a.symbol, a.window_start, any_value(a.total_volume) AS total_volume, count(b.total_volume) AS earlier_days,
+         avg(b.total_volume) AS usual_volume
+  FROM sums a LEFT JOIN sums b ON a.symbol = b.symbol AND b.window_start < a.window_start
+    AND (epoch_us(a.window_start) - epoch_us(b.window_start)) % 86400000000 = 0
+  GROUP BY 1, 2)
+SELECT *, total_volume / nullif(usual_volume, 0) AS relative_volume FROM usual
+"""
+
+# Correlation of daily log returns over the days that two symbols share.
+RETURN_CORRELATION = "WITH " + VALID_QUOTES + TIMED + DAILY + r""",
+shared AS (
+  SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, a.day, a."close" AS close_a, b."close" AS close_b
+  FROM daily a JOIN daily b ON a.day = b.day AND a.symbol < b.symbol WHERE a."close" > 0 AND b."close" > 0),
+steps AS (
+  SELECT symbol_a, symbol_b, ln(close_a / lag(close_a) OVER w) AS ra, ln(close_b / lag(close_b) OVER w) AS rb
+  FROM shared WINDOW w AS (PARTITION BY symbol_a, symbol_b ORDER BY day))
+SELECT symbol_a, symbol_b, count(*) AS returns,
+       CASE WHEN max(ra) - min(ra) >= 1e-9 AND max(rb) - min(rb) >= 1e-9 THEN corr(ra, rb) END AS correlation
+FROM steps WHERE ra IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+# The upserted raw table with one row per symbol and instant.
+RAW_QUOTE_INSTANT_MERGE = "WITH " + VALID_QUOTES + LATEST_KEYS + ", merged AS (" + RAW_QUOTE_UPSERT.split(LATEST_KEYS)[1] + r"""),
+dated AS (SELECT m.*, lk.pos, """ + _instant('m."timestamp"') + r""" AS quote_ts
+          FROM merged m LEFT JOIN lk ON m.symbol = lk.symbol AND m."timestamp" = lk."timestamp"),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY symbol, quote_ts ORDER BY pos DESC NULLS LAST, "timestamp" DESC) AS place,
+                  count(*) OVER (PARTITION BY symbol, quote_ts) AS merged_rows
+           FROM dated WHERE quote_ts IS NOT NULL)
+SELECT symbol, quote_ts, "timestamp", open_price, high_price, low_price, close_price, volume, data_type, merged_rows
+FROM ranked WHERE place = 1
+"""
