@@ -5,9 +5,10 @@ document a posterior over them.  Projected gradient descent then finds
 nonnegative rates, how often to use each document, whose expected tokens per
 domain match the target weights by least squares.
 
-A rate depends on the posterior alone.  Posteriors are rounded to steps of
-1 / ``GRID``, so all documents fall into cells whose number is bounded by the
-number of domains, and each gradient step is one aggregate over the cells.
+Documents with nearly the same posterior share a cell and a rate.  A cell keeps
+the exact sums of its documents, so each gradient step is one aggregate over the
+cells and its totals are those of the whole corpus.  Steps go on until no rate
+has a reason to move; targets that cannot be met are logged.
 """
 
 from __future__ import annotations
@@ -25,19 +26,25 @@ SPACE = r"[\x20\x09-\x0D]+"
 FEATURES = 4096  # words are hashed into this many features
 TRAINING_ROWS = 5000  # labelled documents that the classifier learns from
 EVIDENCE_WORDS = 50  # a long text counts as so many words of evidence
-GRID = 20
-STEPS = 40
-TOLERANCE = 1e-4
+GRID = 20  # documents whose shares round to the same steps of 1 / GRID are one cell
+TOLERANCE = 1e-5  # of a rate, and of a domain's tokens
+STEPS_A_TABLE = 20  # after so many steps the rates are written down
+MISSED = 1e-3  # a share of all tokens that is worth a warning
+
+# Roughly what tokenizers make of a word: runs of letters, digits in threes,
+# other marks one by one, and so are the letters of scripts without spaces.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+TOKEN = rf"[{UNSPACED}]|[\p{{L}}\p{{M}}&&[^{UNSPACED}]]+|\p{{N}}{{1,3}}|[^\p{{L}}\p{{M}}\p{{N}}]"
 
 # Weights of the languages; documents like those labelled as poor get none.
 TARGETS = {"de": 0.2, "en": 0.4, "es": 0.2, "fr": 0.2, "poor": 0.0}
 
 
 def word_features(df: DataFrame, *keep: str) -> DataFrame:
-    """A row per word with its feature; a text without words has one row of
+    """A row per ``word`` with its feature; a text without words has one row of
     ``weight`` 0."""
     words = df.select(*keep, F.explode(F.split(F.lower("text"), SPACE)).alias("word"))
-    return words.select(*keep, F.pmod(F.xxhash64("word"), F.lit(FEATURES)).alias("feature"), (F.col("word") != "").cast("int").alias("weight"))
+    return words.select(*keep, "word", F.pmod(F.xxhash64("word"), F.lit(FEATURES)).alias("feature"), (F.col("word") != "").cast("int").alias("weight"))
 
 
 def trained(docs: DataFrame, labelled: DataFrame, domains: list[str], rows: int = TRAINING_ROWS) -> tuple[DataFrame, list[float]]:
@@ -57,67 +64,99 @@ def trained(docs: DataFrame, labelled: DataFrame, domains: list[str], rows: int
 
 
 def memberships(docs: DataFrame, model: DataFrame, prior: list[float]) -> DataFrame:
-    """``doc_id``, ``n_words`` and the posterior in steps of 1 / ``GRID``.
+    """``doc_id``, ``n_words``, ``n_tokens`` and ``share``, the posterior.
 
     Rows that share a doc_id count as one document."""
     words = word_features(docs.select("doc_id", text_of(docs).alias("text")), "doc_id").join(F.broadcast(model), "feature")
-    sums = words.groupBy("doc_id").agg(F.sum("weight").alias("n_words"), *[
+    sums = words.groupBy("doc_id").agg(F.sum("weight").alias("n_words"), F.sum(F.regexp_count("word", F.lit(TOKEN))).alias("n_tokens"), *[
         F.sum(F.col(f"l{k}") * F.col("weight")).alias(f"s{k}") for k in range(len(prior))])
     share = F.least(F.lit(1.0), EVIDENCE_WORDS / F.greatest("n_words", F.lit(1)))
-    sums = sums.select("doc_id", "n_words", *[(F.col(f"s{k}") * share + F.log(F.lit(p))).alias(f"s{k}") for k, p in enumerate(prior)])
-    top = F.greatest(*[F.col(f"s{k}") for k in range(len(prior))])
-    sums = sums.select("doc_id", "n_words", *[F.exp(F.col(f"s{k}") - top).alias(f"e{k}") for k in range(len(prior))])
+    sums = sums.select("doc_id", "n_words", "n_tokens", *[(F.col(f"s{k}") * share + F.log(F.lit(p))).alias(f"s{k}") for k, p in enumerate(prior)])
+    top = F.greatest(F.lit(float("-inf")), *[F.col(f"s{k}") for k in range(len(prior))])
+    sums = sums.select("doc_id", "n_words", "n_tokens", *[F.exp(F.col(f"s{k}") - top).alias(f"e{k}") for k in range(len(prior))])
     total = sum((F.col(f"e{k}") for k in range(len(prior))), F.lit(0.0))
-    # The likeliest domain (e = 1) keeps a step even among very many.
-    steps = [F.greatest(F.round(GRID * F.col(f"e{k}") / total), (F.col(f"e{k}") == 1).cast("double")).cast("int") for k in range(len(prior))]
-    return sums.select("doc_id", "n_words", F.array(*steps).alias("cell"))
+    return sums.select("doc_id", "n_words", "n_tokens", F.array(*[F.col(f"e{k}") / total for k in range(len(prior))]).alias("share"))
 
 
-def rate(errors: list[list[float]], least: Column) -> Column:
-    """A cell's rate after the gradient steps with these scaled errors."""
-    value = F.greatest(F.lit(1.0), least)
-    steps = F.array(*[F.array(*map(F.lit, e)) for e in errors]) if errors else None
-    if steps is None:
-        return value
+def stepped(steps: list[tuple[float, list[float]]]) -> Column:
+    """A cell's ``rate``, the one ``before`` and the point ``at`` which the last
+    gradient was taken, after steps of a momentum and the domains' errors."""
+    state = F.struct("rate", "before", "at")
+    if not steps:
+        return state
     pull = lambda e: F.aggregate(F.zip_with("share", e, lambda p, x: p * x), F.lit(0.0), lambda a, x: a + x)
-    return F.aggregate(steps, value, lambda r, e: F.greatest(least, r - pull(e)))
+
+    def step(s: Column, x: Column) -> Column:
+        at = ahead(s, x["momentum"])
+        return F.struct(F.greatest(F.col("least"), at - pull(x["errors"])).alias("rate"), s["rate"].alias("before"), at.alias("at"))
+
+    taken = F.array(*[F.struct(F.lit(m).alias("momentum"), F.array(*map(F.lit, e)).alias("errors")) for m, e in steps])
+    return F.aggregate(taken, state, step)
+
+
+def ahead(state: Column, momentum: Column) -> Column:
+    return F.greatest(F.col("least"), state["rate"] + momentum * (state["rate"] - state["before"]))
+
+
+def fitted(cells: DataFrame, goal: list[float], now: list[float]) -> tuple[DataFrame, list[float]]:
+    """``cells`` with the rates whose totals come closest to ``goal``, relative
+    to ``now``, the totals at rate 1; and those totals.
+
+    Accelerated projected gradient steps: the errors are scaled so that a step
+    of length 1 cannot overshoot, and momentum starts anew when the fit gets
+    worse.  It ends when the targets are met or no gradient moves a rate."""
+    steps: list[tuple[float, list[float]]] = []
+    speed, worst, first = 1.0, float("inf"), True
+    while True:
+        following = (1 + (1 + 4 * speed * speed) ** 0.5) / 2
+        momentum = (speed - 1) / following
+        state = cells.select("share", "n_tokens", "least", stepped(steps).alias("s"))
+        at = state.select("share", (F.col("n_tokens") * ahead(F.col("s"), F.lit(momentum))).alias("n"), F.abs(F.col("s.rate") - F.col("s.at")).alias("moved"))
+        *totals, moved = at.agg(*[F.sum(F.get("share", F.lit(k)) * F.col("n")) for k in range(len(goal))], F.max("moved")).first()
+        totals = [x or 0.0 for x in totals]
+        errors = [(t - g) / m if m else 0.0 for t, g, m in zip(totals, goal, now)]
+        met = max(map(abs, errors), default=0.0) < TOLERANCE
+        if met or not first and (moved or 0.0) < TOLERANCE:
+            steps += [(momentum, [0.0] * len(goal))] if met else []
+            return cells.select("cell", stepped(steps)["rate"].alias("rate")), totals
+        loss = sum(e * e * m for e, m in zip(errors, now))
+        speed, worst, first = (following if loss <= worst else 1.0), loss, False
+        steps.append((momentum, errors))
+        if len(steps) == STEPS_A_TABLE:
+            cells = written(cells.select("cell", "share", "n_tokens", "least", stepped(steps).alias("s")).select(
+                "cell", "share", "n_tokens", "least", "s.*"), "mixing_cells")
+            steps = []
 
 
 def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float] = TARGETS, keep_wanted: bool = False) -> DataFrame:
-    """``doc_id``, ``n_words``, ``membership`` (domain -> share) and ``rate``.
+    """``doc_id``, ``n_words``, ``n_tokens``, ``membership`` (domain -> share)
+    and ``rate`` of every document.  Null text counts as empty.
 
-    Rates keep the corpus's size in words.  With ``keep_wanted`` the corpus
+    Rates keep the corpus's size in tokens.  With ``keep_wanted`` the corpus
     grows instead, so that documents that mostly belong to domains with a
     weight are used at least once.  ``labelled`` has ``doc_id`` and
     ``domain``; without labelled rows all documents share one posterior."""
     domains = sorted(targets)
     model, prior = trained(docs, labelled, domains)
-    members = written(memberships(docs, model, prior), "mixing_members")
-    total = F.aggregate("cell", F.lit(0), lambda a, x: a + x)
-    cells = members.groupBy("cell").agg(F.sum("n_words").alias("n_words")).withColumn("share", F.transform("cell", lambda x: x / total))
-    wanted = sum((F.get("share", F.lit(k)) for k, d in enumerate(domains) if targets[d] > 0), F.lit(0.0))
-    cells = written(cells.withColumn("least", F.when(wanted >= 0.5, F.lit(float(keep_wanted))).otherwise(F.lit(0.0))), "mixing_cells")
-
-    def tokens(errors: list[list[float]]) -> list[float]:
-        used = cells.select("share", (F.col("n_words") * rate(errors, F.col("least"))).alias("n"))
-        row = used.agg(*[F.sum(F.get("share", F.lit(k)) * F.col("n")) for k in range(len(domains))]).first()
-        return [x or 0.0 for x in row]
-
-    now = [x or 0.0 for x in cells.agg(*[F.sum(F.get("share", F.lit(k)) * F.col("n_words")) for k in range(len(domains))]).first()]
+    wanted = sum((F.get("share", F.lit(k)) for k, d in enumerate(domains) if targets[d] > 0), F.lit(0.0)) >= 0.5
+    cell = F.array_append(F.transform("share", lambda x: F.round(GRID * x).cast("int")), wanted.cast("int"))
+    members = written(memberships(docs, model, prior).withColumn("cell", cell), "mixing_members")
+    tokens = [F.sum(F.get("share", F.lit(k)) * F.col("n_tokens")) for k in range(len(domains))]
+    share = F.array(*[F.coalesce(F.try_divide(t, F.sum("n_tokens")), F.lit(0.0)) for t in tokens])
+    least = F.element_at("cell", -1).cast("double") if keep_wanted else F.lit(0.0)
+    one = F.lit(1.0)
+    cells = written(members.groupBy("cell").agg(share.alias("share"), F.sum("n_tokens").alias("n_tokens")).select(
+        "*", least.alias("least"), one.alias("rate"), one.alias("before"), one.alias("at")), "mixing_cells")
+    now = [x or 0.0 for x in cells.agg(*tokens).first()]
     weight = sum(targets.values())
     size = max([0.0, *(n * weight / targets[d] for n, d in zip(now, domains) if targets[d])]) if keep_wanted else sum(now)
     goal = [size * targets[d] / weight for d in domains]
-    errors: list[list[float]] = []
-    for _ in range(STEPS):
-        error = [(n - g) / m if m else 0.0 for n, g, m in zip(tokens(errors), goal, now)]
-        if errors and max(abs(a - b) for a, b in zip(error, errors[-1])) < TOLERANCE or max(map(abs, error)) < TOLERANCE:
-            break
-        errors.append(error)
-    else:
-        log.warning("after %s steps the domains still miss their targets by these shares: %s", STEPS, dict(zip(domains, error)))
-    rated = cells.select("cell", "share", rate(errors, F.col("least")).alias("rate"))
+    rated, totals = fitted(cells, goal, now)
+    missed = {d: round((t - g) / size, 4) for d, t, g in zip(domains, totals, goal) if size and abs(t - g) > MISSED * size}
+    if missed:
+        log.warning("no rates meet these domains' targets; tokens over or under, as shares of all: %s", missed)
     membership = F.map_from_arrays(F.array(*map(F.lit, domains)), F.col("share"))
-    return members.join(F.broadcast(rated), "cell").select("doc_id", "n_words", membership.alias("membership"), "rate")
+    return members.join(rated, "cell").select("doc_id", "n_words", "n_tokens", membership.alias("membership"), "rate")
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
