@@ -165,7 +165,10 @@ def slice_sets(percent: int):
 
 class CountTree:
     """An R-tree over sets' shingle counts per hash group, ordered by size.
-    A box keeps the largest count per group and the smallest size."""
+    A box keeps the largest count per group and the smallest size.
+
+    ``group`` names the connected sets.  A box also knows the smallest and
+    largest name inside, so boxes of one group are passed over as a whole."""
 
     def __init__(self, counts: np.ndarray, sizes: np.ndarray):
         self.levels = [(counts, sizes)]
@@ -173,13 +176,29 @@ class CountTree:
             begin = np.arange(0, len(counts), LEAF)
             counts, sizes = np.maximum.reduceat(counts, begin), np.minimum.reduceat(sizes, begin)
             self.levels.append((counts, sizes))
+        self.name(np.arange(len(self.levels[0][1])))
+
+    def name(self, group: np.ndarray) -> None:
+        self.group, low, high = group, group, group
+        self.names = [(low, high)]
+        for _ in self.levels[1:]:
+            begin = np.arange(0, len(low), LEAF)
+            low, high = np.minimum.reduceat(low, begin), np.maximum.reduceat(high, begin)
+            self.names.append((low, high))
+
+    def connect(self, groups: set[int]) -> None:
+        """One group instead of these."""
+        self.name(np.where(np.isin(self.group, list(groups)), min(groups), self.group))
 
     def partners(self, k: int, percent: int) -> np.ndarray:
-        """Later sets whose bound on the overlap with set k allows a link."""
-        point, size = self.levels[0][0][k], self.levels[0][1][k]
+        """Later sets, not connected with set k, whose bound on the overlap
+        with it allows a link."""
+        point, size, own = self.levels[0][0][k], self.levels[0][1][k], self.group[k]
         nodes = np.arange(len(self.levels[-1][0]))
         for level in range(len(self.levels) - 1, -1, -1):
             counts, sizes = self.levels[level]
+            low, high = self.names[level]
+            nodes = nodes[(low[nodes] != own) | (high[nodes] != own)]
             nodes = nodes[(nodes >= k // LEAF ** level) & (percent * sizes[nodes] <= 100 * size)]
             bound = np.minimum(counts[nodes], point).sum(axis=1, dtype=np.int64)
             nodes = nodes[bound >= needed(size, sizes[nodes], percent)]
@@ -198,18 +217,20 @@ def link_sets(sizes: np.ndarray, shared: list[np.ndarray], percent: int) -> np.n
     counts = np.bincount(where + (np.concatenate(shared) >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=len(sizes) * GROUPS)
     kind = np.uint16 if counts.max() < 1 << 16 else np.int64
     tree = CountTree(counts.reshape(-1, GROUPS).astype(kind), sizes)
-    group = np.arange(len(sizes))
     for k in range(len(sizes)):
+        connected = {int(tree.group[k])}
         for other in tree.partners(k, percent).tolist():
-            if group[other] == group[k]:
+            if tree.group[other] in connected:
                 continue
             a, b = shared[k], shared[other]
             place = np.searchsorted(a, b)
             place[place == len(a)] = 0
             if np.count_nonzero(a[place] == b) >= needed(sizes[k], sizes[other], percent):
-                group[group == group[other]] = group[k]
+                connected.add(int(tree.group[other]))
+        if len(connected) > 1:
+            tree.connect(connected)
     out = np.empty(len(sizes), dtype=np.int64)
-    out[order] = order[group]
+    out[order] = order[tree.group]
     return out
 
 
