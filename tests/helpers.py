@@ -27,3 +27,8 @@ def responses_frame(spark, rows):
     """rows: (response_id, kind, request_symbol, http_status, body)."""
     data = [(rid, kind, req, status, body, ts("2024-01-02T09:30:00"), 0, rid) for rid, kind, req, status, body in rows]
     return spark.createDataFrame(data, schemas.PROVIDER_RESPONSES)
+
+
+def land_log(spark, rows, base_dir: str) -> None:
+    """The ``topic_log`` table as a folder of two files; rows as in ``log_frame``."""
+    log_frame(spark, rows).repartition(2, "src_offset").write.parquet(f"{base_dir}/topic_log.parquet")

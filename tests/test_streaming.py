@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_dir
+from tests.helpers import land_log, responses_frame
 from tickwise.operators import decode, latest, windows
+from tickwise.plans import streams
 from tickwise.sources import stream as S
 from tickwise.sources import tables
 from tickwise.streaming import jobs
@@ -150,3 +152,17 @@ def test_batches_without_valid_quotes_change_nothing(spark, scratch, log_table):
     n_windows = windows.window_metrics(q).count()
     assert jobs.read_window_metrics_by_date(spark, f"{scratch}/win").count() == n_windows
     assert jobs.read_window_metrics(spark, f"{scratch}/wm").count() == n_windows
+
+
+def test_table_stored_as_a_folder_of_files(spark, scratch):
+    rows = [("stock-raw-data", 0, n, f"2024-01-02T09:3{n}:00", f"message {n}") for n in range(8)]  # made up
+    land_log(spark, [*rows, ("stock-indicators", 0, 8, "2024-01-02T09:40:00", "left out")], scratch)
+    got = streams.quote_stream_source(spark, scratch).collect()
+    assert sorted((r.src_offset, r.value, r.src_partition) for r in got) == [(n, f"message {n}", 0) for n in range(8)]
+
+
+def test_responses_stored_as_a_folder_of_files(spark, scratch):
+    responses_frame(spark, [(n, "rsi", "AAA", 200, "{}") for n in range(4)]).repartition(2).write.parquet(f"{scratch}/provider_responses.parquet")
+    stream = S.response_stream(spark, S.landed_files(scratch, "provider_responses"))
+    query = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start(f"{scratch}/out")
+    assert jobs.run_to_end(query)["input_rows"] == 4

@@ -72,8 +72,8 @@ def indicator_persist(spark: SparkSession, base_dir: str) -> DataFrame:
 def rsi_response_persist(spark: SparkSession, base_dir: str) -> DataFrame:
     """stock_indicators kept current from the stream of landed RSI responses."""
     root = run_folder(spark, "rsi_response_persist")
-    jobs.persist_rsi_responses(spark, S.response_stream(spark, base_dir, glob="provider_responses*.parquet"), f"{root}/stock_indicators",
-                               f"{root}/checkpoint", f"{root}/quarantine", initial=tables.stock_indicators(spark, base_dir))
+    jobs.persist_rsi_responses(spark, S.response_stream(spark, S.landed_files(base_dir, "provider_responses")),
+                               f"{root}/stock_indicators", f"{root}/checkpoint", f"{root}/quarantine", initial=tables.stock_indicators(spark, base_dir))
     return jobs.read_indicators(spark, f"{root}/stock_indicators")
 
 

@@ -40,14 +40,21 @@ def kafka_log_stream(spark: SparkSession, bootstrap_servers: str, topics, option
         F.col("timestamp").alias("arrival_ts"), F.col("value").cast("string").alias("value"))
 
 
+def landed_files(base_dir: str, table: str) -> str:
+    """A pattern for the landed files of ``table``, or for folders that hold
+    them.  (A filter on file names would pass over the files in a folder.)"""
+    return f"{base_dir.rstrip('/')}/{table}*.parquet"
+
+
 def landed_log_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None,
                       spread_to: int | None = None) -> DataFrame:
     """The ``topic_log`` table of a folder of landed tables, as a stream.  Like
-    batch reads, it is spread over the shuffle partitions if the session sets
+    batch reads, it takes a table stored as one file or as a folder of files, and
+    is spread over the shuffle partitions if the session sets
     ``spark.tickwise.spreadScans``."""
     if spread_to is None and spark.conf.get("spark.tickwise.spreadScans", "false") == "true":
         spread_to = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return file_log_stream(spark, base_dir, glob="topic_log*.parquet", max_files_per_trigger=max_files_per_trigger,
+    return file_log_stream(spark, landed_files(base_dir, "topic_log"), max_files_per_trigger=max_files_per_trigger,
                            spread_to=spread_to)
 
 
