@@ -1,12 +1,15 @@
 """Zone alerts: the same rows however the log is cut, against plain Python."""
 
+import json
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_dir
+from tests.helpers import land_log
 from tickwise.operators import decode
+from tickwise.plans import streams
 from tickwise.sources import stream as S
 from tickwise.sources import tables
 from tickwise.streaming import zone_alerts
@@ -38,3 +41,11 @@ def test_cut_log_and_restart(spark, scratch, files):
     rows = zone_alerts.read_alerts(spark, scratch).collect()
     want = expected(spark, data_dir("sf0.001"))
     assert want and len(rows) == len(want) and set(map(tuple, rows)) == want
+
+
+def test_table_stored_as_a_folder_of_files(spark, scratch):
+    message = lambda value: json.dumps({"symbol": "AAA", "timestamp": "2024-01-02", "indicator": "RSI", "value": value, "dataType": "indicator"})
+    land_log(spark, [("stock-indicators", 0, n, f"2024-01-02T09:3{n}:00", message(v)) for n, v in enumerate([50, 71, 75, 20, 40])], scratch)
+    alerts = streams.rsi_zone_alerts(spark, scratch).collect()
+    assert sorted((r.src_offset, r.zone, r.previous_zone) for r in alerts) == [
+        (1, "overbought", "neutral"), (3, "oversold", "overbought"), (4, "neutral", "oversold")]
