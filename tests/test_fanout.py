@@ -3,14 +3,17 @@ the log is cut, after a restart and after a repeated micro-batch."""
 
 import os
 from collections import defaultdict
+from datetime import timezone
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_dir
+from tests.helpers import land_log, quote_value, ts
 from tests.test_streaming import write_chunks
+from tickwise import schemas
 from tickwise.operators import windows
-from tickwise.plans import analytics, persist
+from tickwise.plans import analytics, persist, streams
 from tickwise.sources import stream as S
 from tickwise.sources import tables
 from tickwise.streaming import fanout, jobs
@@ -58,3 +61,15 @@ def test_one_reading_feeds_both_tables(spark, scratch, files, monkeypatch):
     assert {(r.symbol, r.window_start): (r.quotes, r.raw_inserted, r.raw_updated) for r in effects} == expected(spark, folder)
     audit = {(r.symbol, r.window_start): not r.superseded for r in windows.window_label_audit(analytics.quotes(spark, folder)).collect()}
     assert {(r.symbol, r.window_start): r.label_kept for r in effects} == audit
+
+
+def test_table_stored_as_a_folder_of_files(spark, scratch):
+    quote = lambda n, arrival, minute: ("stock-raw-data", 0, n, arrival, quote_value("AAA", f"2024-01-02 09:{minute}:00", 2.0, 5))
+    land_log(spark, [quote(0, "2024-01-02T09:31:00", 30), quote(1, "2024-01-02T09:32:00", 31), quote(2, "2024-01-02T09:41:00", 30)], scratch)
+    stored = [("AAA", "2024-01-02 09:31:00", 1.0, 1.0, 1.0, 1.0, 1, "realtime")]
+    columns = "symbol string, timestamp string, open_price double, high_price double, low_price double, close_price double, volume long, data_type string"
+    spark.createDataFrame(stored, columns).write.parquet(f"{scratch}/stock_raw_data.parquet")
+    spark.createDataFrame([], schemas.STOCK_ANALYTICS).write.parquet(f"{scratch}/stock_analytics.parquet")
+    effects = streams.stream_fanout(spark, scratch).collect()
+    assert sorted((r.window_start.astimezone(timezone.utc), r.quotes, r.total_volume, r.raw_inserted, r.raw_updated, r.label_kept) for r in effects) == [
+        (ts("2024-01-02T09:30:00"), 2, 10, 0, 1, False), (ts("2024-01-02T09:40:00"), 1, 5, 1, 0, True)]
