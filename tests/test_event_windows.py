@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_dir
-from tests.helpers import log_frame, quote_value, ts
+from tests.helpers import land_log, log_frame, quote_value, ts
 from tickwise.functions.time import parse_instant
 from tickwise.operators import decode
+from tickwise.plans import streams
 from tickwise.sources import stream as S
 from tickwise.sources import tables
 from tickwise.streaming import event_windows
@@ -71,3 +72,10 @@ def test_closing_edge_and_future_quotes(spark, scratch):
     event_windows.keep_event_windows(spark, S.file_log_stream(spark, f"{scratch}/log"), scratch)
     assert kept(spark, scratch) == {("AAA", ts("2024-01-02T09:00:00")): (2, "2024-01-02 09:00:00", 2.0, None, 1),
                                     ("AAA", ts("2099-01-01T00:00:00")): (1, "2099-01-01 00:00:00", 2.0, 1, 0)}
+
+
+def test_table_stored_as_a_folder_of_files(spark, scratch):
+    quote = lambda n, arrival: ("stock-raw-data", 0, n, arrival, quote_value("AAA", "2024-01-02 09:00:00", 2.0, 5))
+    land_log(spark, [quote(0, "2024-01-02T09:01:00"), quote(1, "2024-01-02T09:02:00"), quote(2, "2024-01-02T09:30:00")], scratch)
+    rows = streams.stream_window_analytics_watermarked(spark, scratch).collect()
+    assert [(r.symbol, r.quotes, r.avg_price, r.total_volume, r.late_quotes) for r in rows] == [("AAA", 2, 2.0, 10, 1)]
