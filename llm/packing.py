@@ -28,6 +28,7 @@ from llm.tokens import WordIds, tokenizer_file
 END_TOKEN = 1
 SEQUENCE_TOKENS = 4096
 GROUP_BYTES = 8 << 20
+PART_ROWS = 100  # split into words at a time; a text takes about ten times its size as words
 PIECES = "doc_id long, piece int, start long, length long, tokens binary"
 
 
@@ -157,8 +158,8 @@ def tokenized(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOK
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = kept(f"words {tokenizer_path}", lambda: WordIds(tokenizer_path))
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                part = batch.slice(first, 1000)
+            for first in range(0, batch.num_rows, PART_ROWS):
+                part = batch.slice(first, PART_ROWS)
                 texts = [cache.words(t) for t in part["text"].to_pylist()]
                 cache.learn(texts)
                 rows: list[tuple] = []

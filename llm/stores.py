@@ -30,7 +30,8 @@ class Store(dict):
 
     def keep(self, items: dict) -> None:
         if len(self) + len(items) > self.entries:
-            self.older = dict(self)
+            self.older.clear()  # first, so that three generations are never held at once
+            self.older.update(self)
             self.clear()
         self.update(items)
 
